@@ -52,3 +52,36 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared work root for one run of one job."""
     return f"{work_root(spark)}/rollwise/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this library importable in the Python workers, as ``--py-files`` would.
+
+    Jobs that run Python on executors (stateful pandas handlers, sink
+    writers) call this once per application. The archive is built in the
+    shared work root and handed to Spark, which copies it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = new_work_dir(spark, "pyfiles")
+    local = folder[len("file:") :] if folder.startswith("file:") else folder
+    if "://" in local:
+        raise RuntimeError("install rollwise on the executors when the work root is not a mounted folder")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "rollwise.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -20,17 +20,35 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
-def read_table_stream(
-    spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_path_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema=None
 ) -> DataFrame:
-    """Read one table as a stream of the files that land in it.
+    """Read a Parquet folder (or a single Parquet file) as a stream of its files.
 
     The schema is taken from the batch reader once, so the stream never
-    infers it per micro-batch.
+    infers it. A single file is watched through its folder with a file-name
+    filter, so files added beside it later are not mixed in.
     """
-    path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, _, file_name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", file_name).parquet(folder)
+
+
+def read_table_stream(
+    spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read one table as a stream of the files that land in it."""
+    return read_path_stream(spark, table_path(base_dir, name), max_files_per_trigger)
