@@ -1,51 +1,5 @@
--- Counted (log, rule) pairs of typed logs against the static rules, in
--- "last applicable filter decides" mode, with their measures.
-WITH rules AS (
-    SELECT rule_id, groupby, filters,
-           list_filter(coalesce(periods, [60]::BIGINT[]),
-                       lambda p, i: list_position(coalesce(periods, [60]::BIGINT[]), p) = i) AS periods
-    FROM metric_rules
-),
-pairs AS (
-    SELECT l.event_id, l.date_time, l.content, r.rule_id, r.groupby, r.filters, r.periods,
-           list_filter(r.filters, lambda f: l.content[f.name] IS NOT NULL) AS applicable
-    FROM log_events l CROSS JOIN rules r
-    WHERE l.date_time IS NOT NULL
-),
-last_filter AS (
-    SELECT *,
-           len(list_filter(applicable, lambda f: f.operation IN ('>', '<', '>=', '<=')
-               AND NOT (coalesce(regexp_full_match(content[f.name], '[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*'), false)
-                        AND coalesce(regexp_full_match(f.value, '[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*'), false)))) > 0 AS bad_compare,
-           applicable[-1] AS lf,
-           content[applicable[-1].name] AS lv,
-           content['rt'] AS rt_text,
-           content['status'] AS status_text
-    FROM pairs
-),
-numbers AS (
-    SELECT *,
-           TRY_CAST(regexp_replace(trim(lv, ' \t\n\r'), '[fFdD]$', '') AS DOUBLE) AS lv_num,
-           TRY_CAST(regexp_replace(trim(lf.value, ' \t\n\r'), '[fFdD]$', '') AS DOUBLE) AS lo_num
-    FROM last_filter
-),
-judged AS (
-    SELECT *,
-           CASE
-               WHEN len(applicable) = 0 THEN TRUE
-               WHEN lf.operation IN ('>', '<', '>=', '<=') THEN coalesce(
-                   CASE lf.operation
-                       WHEN '>' THEN lv_num > lo_num
-                       WHEN '<' THEN lv_num < lo_num
-                       WHEN '>=' THEN lv_num >= lo_num
-                       ELSE lv_num <= lo_num
-                   END AND NOT isnan(lv_num) AND NOT isnan(lo_num), FALSE)
-               WHEN lf.operation = '=' THEN lv IS NOT DISTINCT FROM lf.value
-               WHEN lf.operation = '!=' THEN lv IS DISTINCT FROM lf.value
-               ELSE FALSE
-           END AS verdict
-    FROM numbers
-)
+-- Counted (log, rule) pairs in "last applicable filter decides" mode, with
+-- their minute, group values and measures.
 SELECT event_id, rule_id, date_time,
        (floor(epoch_ms(date_time) / 60000) * 60000)::BIGINT AS minute_ms,
        list_transform(list_filter(groupby, lambda g, i: list_position(groupby, g) = i),
@@ -55,8 +9,5 @@ SELECT event_id, rule_id, date_time,
        1::BIGINT AS count,
        CASE WHEN TRY_CAST(status_text AS INTEGER) < 400 THEN 1 ELSE 0 END::BIGINT AS success_count,
        periods, groupby, content
-FROM judged
-WHERE verdict AND NOT bad_compare
-  AND (rt_text IS NULL OR regexp_full_match(rt_text, '[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*'))
-  AND coalesce(regexp_full_match(status_text, '[+-]?[0-9]+'), false)
-  AND TRY_CAST(status_text AS INTEGER) IS NOT NULL
+FROM {{judged_rule_pairs}} j
+WHERE verdict_last AND NOT bad_compare AND rt_ok AND status_ok

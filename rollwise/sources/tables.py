@@ -52,3 +52,13 @@ def read_table_stream(
 ) -> DataFrame:
     """Read one table as a stream of the files that land in it."""
     return read_path_stream(spark, table_path(base_dir, name), max_files_per_trigger)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]

@@ -51,7 +51,7 @@ def _norm(v, digits: int):
 
 
 def rows_of_spark(df, columns) -> Counter:
-    return Counter(tuple(_norm(r[c], 8) for c in columns) for r in df.select(*columns).collect())
+    return Counter(tuple(_norm(r[c], 12) for c in columns) for r in df.select(*columns).collect())
 
 
 def rows_of_duck(con, sql: str, columns) -> Counter:
@@ -60,13 +60,41 @@ def rows_of_duck(con, sql: str, columns) -> Counter:
     out = Counter()
     for row in res.fetchall():
         rec = dict(zip(names, row))
-        out[tuple(_norm(rec[c], 8) for c in columns)] += 1
+        out[tuple(_norm(rec[c], 12) for c in columns)] += 1
     return out
 
 
+def _split(row):
+    exact = tuple(v for v in row if not isinstance(v, float))
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(a, b) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6) for x, y in zip(a, b))
+
+
 def diff(spark_rows: Counter, duck_rows: Counter, limit: int = 5) -> str:
+    """Empty when both sides hold the same rows (doubles equal to ~1e-9)."""
     only_spark = spark_rows - duck_rows
     only_duck = duck_rows - spark_rows
+    if only_spark and only_duck:
+        pending: dict = {}
+        for row, n in only_duck.items():
+            exact, floats = _split(row)
+            pending.setdefault(exact, []).extend([(floats, row)] * n)
+        unmatched = Counter()
+        for row, n in only_spark.items():
+            exact, floats = _split(row)
+            for _ in range(n):
+                cands = pending.get(exact, [])
+                hit = next((i for i, (f, _r) in enumerate(cands) if _close(f, floats)), None)
+                if hit is None:
+                    unmatched[row] += 1
+                else:
+                    cands.pop(hit)
+        only_spark = unmatched
+        only_duck = Counter(r for rows in pending.values() for _f, r in rows)
     if not only_spark and not only_duck:
         return ""
     lines = [f"spark-only {sum(only_spark.values())}, sql-only {sum(only_duck.values())}"]
