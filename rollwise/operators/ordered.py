@@ -48,7 +48,22 @@ def range_index(df: DataFrame, numeric: Column, ranges: int = DEFAULT_RANGES) ->
     if not bounds:
         return F.lit(0)
     x = numeric.cast("double")
-    return F.when(x.isNull(), F.lit(-1)).otherwise(_search(x, bounds, 0, len(bounds)))
+    # Nulls sort after every value, as in an ascending ORDER BY ... NULLS LAST.
+    return F.when(x.isNull(), F.lit(len(bounds) + 1)).otherwise(_search(x, bounds, 0, len(bounds)))
+
+
+def _asc(cols: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in cols]
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where null equals null (a null key is a group too)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
 def prefix_max_before(
@@ -66,7 +81,7 @@ def prefix_max_before(
     first = F.col(order_cols[0])
     lead_key = F.unix_micros(first) if dict(df.dtypes)[order_cols[0]].startswith("timestamp") else first
     ranged = df.withColumn("_range", range_index(df, lead_key, ranges))
-    earlier = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_range").orderBy(*_asc(order_cols)).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(earlier))
     per_range = ranged.groupBy("_range").agg(F.max(value).alias("_range_max"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -89,7 +104,7 @@ def next_in_order(
     first = F.col(order_cols[0])
     lead_key = F.unix_micros(first) if dict(df.dtypes)[order_cols[0]].startswith("timestamp") else first
     ranged = df.withColumn("_range", range_index(df, lead_key, ranges))
-    within = Window.partitionBy("_range").orderBy(*order_cols)
+    within = Window.partitionBy("_range").orderBy(*_asc(order_cols))
     local = ranged.withColumn("_local", F.lead(value).over(within))
     order_struct = F.struct(*order_cols)
     heads = ranged.groupBy("_range").agg(F.min_by(value, order_struct).alias("_head"))
@@ -124,9 +139,9 @@ def position_in_key(
     sizes = chunked.groupBy(*key_cols, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*key_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*key_cols, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*key_cols, "_chunk").orderBy(*order_cols)
+    within = Window.partitionBy(*key_cols, "_chunk").orderBy(*_asc(order_cols))
     return (
-        chunked.join(offsets, [*key_cols, "_chunk"], "inner")
+        _join_null_safe(chunked, offsets, [*key_cols, "_chunk"])
         .withColumn(out_col, (F.row_number().over(within) - 1 + F.col("_offset")).cast("bigint"))
         .drop("_chunk", "_offset")
     )
@@ -150,10 +165,10 @@ def running_count_before(
     before = Window.partitionBy(*key_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*key_cols, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = (
-        Window.partitionBy(*key_cols, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*key_cols, "_chunk").orderBy(*_asc(order_cols)).rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        chunked.join(offsets, [*key_cols, "_chunk"], "inner")
+        _join_null_safe(chunked, offsets, [*key_cols, "_chunk"])
         .withColumn(out_col, (F.coalesce(F.sum("_flag").over(within), F.lit(0)) + F.col("_offset")).cast("bigint"))
         .drop("_chunk", "_offset", "_flag")
     )
