@@ -67,13 +67,44 @@ def content_value(content: Column, key: Column | str) -> Column:
     return F.try_element_at(content, key_col)
 
 
+NUM_MAP = "_content_num"
+
+
+def prepare_logs(logs):
+    """Parse every content value as a number once per log (null when not one).
+
+    Filters, measures and set-aside checks then look numbers up in this map
+    instead of re-running the number pattern for every (log, rule) pair.
+    """
+    return logs.withColumn(NUM_MAP, F.transform_values("content", lambda _k, v: number_value(v)))
+
+
+def prepare_rules(rules):
+    """Parse every filter operand as a number once per rule (field ``num``)."""
+    return rules.withColumn(
+        "filters",
+        F.transform(
+            F.coalesce(F.col("filters"), F.array().cast("array<struct<name:string,operation:string,value:string>>")),
+            lambda f: F.struct(
+                f["name"].alias("name"),
+                f["operation"].alias("operation"),
+                f["value"].alias("value"),
+                number_value(f["value"]).alias("num"),
+            ),
+        ),
+    )
+
+
+def _num(f: Column) -> Column:
+    return F.try_element_at(F.col(NUM_MAP), f["name"])
+
+
 def filter_holds(value: Column, f: Column) -> Column:
-    """Verdict of one filter on a present, non-null value."""
+    """Verdict of one (prepared) filter on a present, non-null value."""
     op = f["operation"]
     operand = f["value"]
-    v = number_value(value)
-    o = number_value(operand)
-    not_nan = ~F.isnan(v) & ~F.isnan(o)
+    v = _num(f)
+    o = f["num"]
     ordered = (
         F.when(op == ">", v > o)
         .when(op == "<", v < o)
@@ -81,7 +112,7 @@ def filter_holds(value: Column, f: Column) -> Column:
         .when(op == "<=", v <= o)
     )
     return (
-        F.when(op.isin(*ORDERED_OPS), F.coalesce(ordered & not_nan, F.lit(False)))
+        F.when(op.isin(*ORDERED_OPS), F.coalesce(ordered & ~F.isnan(v) & ~F.isnan(o), F.lit(False)))
         .when(op == "=", value.eqNullSafe(operand))
         .when(op == "!=", ~value.eqNullSafe(operand))
         .otherwise(F.lit(False))
@@ -89,8 +120,7 @@ def filter_holds(value: Column, f: Column) -> Column:
 
 
 def rule_verdict(content: Column, filters: Column, mode: str = "last") -> Column:
-    """Whether the log matches the rule's filters (see module notes)."""
-    filters = F.coalesce(filters, F.array())
+    """Whether the log matches the rule's (prepared) filters (see module notes)."""
     if mode == "last":
         return F.aggregate(
             filters,
@@ -110,12 +140,11 @@ def rule_verdict(content: Column, filters: Column, mode: str = "last") -> Column
 
 def bad_filter_value(content: Column, filters: Column) -> Column:
     """An applicable ordered filter meets a value or operand that is not a number."""
-    filters = F.coalesce(filters, F.array())
     return F.exists(
         filters,
         lambda f: content_value(content, f["name"]).isNotNull()
         & f["operation"].isin(*ORDERED_OPS)
-        & (~is_number_text(content_value(content, f["name"])) | ~is_number_text(f["value"])),
+        & (_num(f).isNull() | f["num"].isNull()),
     )
 
 
@@ -130,7 +159,7 @@ def status_text(content: Column) -> Column:
 def rt_measure(content: Column) -> Column:
     """Response time: 0 when absent or null, else its double value."""
     t = rt_text(content)
-    return F.when(t.isNull(), F.lit(0.0)).otherwise(number_value(t))
+    return F.when(t.isNull(), F.lit(0.0)).otherwise(F.try_element_at(F.col(NUM_MAP), F.lit("rt")))
 
 
 def success_measure(content: Column) -> Column:
@@ -138,7 +167,7 @@ def success_measure(content: Column) -> Column:
     return F.when(status_text(content).try_cast("int") < 400, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
-def set_aside_reason(content: Column, filters: Column, verdict: Column) -> Column:
+def set_aside_reason(content: Column, bad_filter: Column, verdict: Column) -> Column:
     """Why a (log, rule) pair is not counted although it may match; null if counted.
 
     A non-numeric operand or value on an applicable ordered filter makes the
@@ -148,9 +177,9 @@ def set_aside_reason(content: Column, filters: Column, verdict: Column) -> Colum
     rt = rt_text(content)
     status = status_text(content)
     return (
-        F.when(bad_filter_value(content, filters), F.lit(REJECT_FILTER_VALUE))
+        F.when(bad_filter, F.lit(REJECT_FILTER_VALUE))
         .when(~verdict, F.lit(None).cast("string"))
-        .when(rt.isNotNull() & ~is_number_text(rt), F.lit(REJECT_RT))
+        .when(rt.isNotNull() & F.try_element_at(F.col(NUM_MAP), F.lit("rt")).isNull(), F.lit(REJECT_RT))
         .when(~is_plain_int(status), F.lit(REJECT_STATUS))
     )
 
@@ -186,3 +215,49 @@ def normalized_periods(periods: Column) -> Column:
 def minute_start_ms(ts: Column) -> Column:
     """Start of the event's minute in epoch milliseconds (a true floor)."""
     return F.floor(F.unix_millis(ts) / F.lit(60000)).cast("bigint") * F.lit(60000)
+
+
+def _holds_compiled(content: Column, f: dict) -> Column:
+    """Verdict of one filter known on the driver, as a lambda-free expression."""
+    value = content_value(content, f["name"])
+    op = f["operation"]
+    if op in ORDERED_OPS:
+        if f["num"] is None or f["num"] != f["num"]:
+            return F.lit(False)
+        v = F.try_element_at(F.col(NUM_MAP), F.lit(f["name"]))
+        o = F.lit(float(f["num"]))
+        cmp = {">": v > o, "<": v < o, ">=": v >= o, "<=": v <= o}[op]
+        return F.coalesce(cmp & ~F.isnan(v), F.lit(False))
+    if op == "=":
+        return value.eqNullSafe(F.lit(f["value"]))
+    if op == "!=":
+        return ~value.eqNullSafe(F.lit(f["value"]))
+    return F.lit(False)
+
+
+def compiled_verdict(content: Column, filters: list[dict], mode: str = "last") -> Column:
+    """The rule's verdict as plain CASE/compare expressions (whole-stage codegen)."""
+    if mode == "last":
+        verdict = F.lit(True)
+        for f in filters:
+            verdict = F.when(content_value(content, f["name"]).isNull(), verdict).otherwise(_holds_compiled(content, f))
+        return verdict
+    if mode == "all":
+        verdict = F.lit(True)
+        for f in filters:
+            verdict = verdict & (content_value(content, f["name"]).isNull() | _holds_compiled(content, f))
+        return verdict
+    raise ValueError(f"unknown filter mode {mode!r}; use 'last' or 'all'")
+
+
+def compiled_bad_filter_value(content: Column, filters: list[dict]) -> Column:
+    bad = F.lit(False)
+    for f in filters:
+        if f["operation"] not in ORDERED_OPS:
+            continue
+        present = content_value(content, f["name"]).isNotNull()
+        if f["num"] is None:
+            bad = bad | present
+        else:
+            bad = bad | (present & F.try_element_at(F.col(NUM_MAP), F.lit(f["name"])).isNull())
+    return bad

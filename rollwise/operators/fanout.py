@@ -1,15 +1,24 @@
 """Matching every log against every rule, and against versioned rules.
 
-Rules are data, so matching is a theta join: each log is tested against
-each rule. The rule side is small and bounded (a rule set, or a rule set
-per version), so it is broadcast after a size check and the join runs as a
-broadcast nested-loop join with the match predicate as its condition: no
-shuffle of the log side at all. Beyond the bound the rule table is cut into
-hash chunks that are each broadcast, so memory per task stays bounded.
-
-For versioned rules the validity interval is part of the join condition.
-When the version table is too large to broadcast, logs and versions meet on
-an equi-join over time buckets instead.
+Rules are data, so matching tests each log against each rule in force. The
+rule side is small and its size is checked before it is shipped to tasks:
+
+* A static rule set up to ``MAX_COMPILED_RULES`` rules is compiled on the
+  driver into plain Catalyst expressions -- one CASE/compare predicate per
+  rule over the content map -- so matching runs in whole-stage generated
+  code. Each log evaluates every rule in one projection (no join, no
+  shuffle of the logs) and the matching pairs are exploded out.
+* A larger static rule set (up to ``MAX_INLINE_RULES``) is inlined as one
+  constant array evaluated with higher-order functions.
+* Versioned rules are grouped into one array per version and listed under
+  every hour bucket the version spans. Logs meet their version with an
+  equi-join on the hour bucket plus the validity interval -- a broadcast
+  hash join when the bucket table is within ``MAX_BROADCAST_ROWS`` rows,
+  otherwise a shuffle join whose log side is salted so that a busy hour is
+  spread over many tasks. Each log then evaluates only its version's rules.
+* A static rule set larger than the inline bound is cut into hash chunks
+  of at most that many rules; each chunk is inlined the same way and the
+  per-chunk pairs are unioned.
 """
 
 from __future__ import annotations
@@ -21,113 +30,168 @@ from pyspark.sql import functions as F
 
 from rollwise.functions import rules as R
 
-# Largest rule (or rule-version) table broadcast in one piece.
-MAX_BROADCAST_RULES = 50_000
+MAX_COMPILED_RULES = 300
+MAX_INLINE_RULES = 5_000
+MAX_BROADCAST_ROWS = 200_000
+SALT_BUCKETS = 32
+BUCKET_SECONDS = 3600
 
-PAIR_COLUMNS = ("rule_id", "groupby", "filters", "periods")
+FILTERS_TYPE = "array<struct<name:string,operation:string,value:string,num:double>>"
+RULE_FIELDS = ("rule_id", "groupby", "filters", "periods")
 
 
-def _checked_chunks(rules: DataFrame, max_rows: int) -> list[DataFrame]:
-    n = rules.count()
-    if n <= max_rows:
-        return [rules]
-    chunks = math.ceil(n / max_rows)
-    keyed = rules.withColumn("_chunk", F.pmod(F.xxhash64(*rules.columns), F.lit(chunks)))
-    return [keyed.where(F.col("_chunk") == i).drop("_chunk") for i in range(chunks)]
+def _lit(value, dtype: str) -> Column:
+    return F.lit(value).cast(dtype)
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _inline_rules(rows) -> Column:
+    """One constant array<struct> holding the (prepared) rules."""
+    structs = []
+    for r in rows:
+        filters = [
+            F.struct(
+                _lit(f["name"], "string").alias("name"),
+                _lit(f["operation"], "string").alias("operation"),
+                _lit(f["value"], "string").alias("value"),
+                _lit(f["num"], "double").alias("num"),
+            )
+            for f in (r["filters"] or [])
+        ]
+        groupby = [_lit(g, "string") for g in (r["groupby"] or [])]
+        periods = [_lit(p, "bigint") for p in (r["periods"] or [])]
+        structs.append(
+            F.struct(
+                _lit(r["rule_id"], "int").alias("rule_id"),
+                (F.array(*groupby) if groupby else F.array().cast("array<string>")).alias("groupby"),
+                (F.array(*filters) if filters else F.array().cast(FILTERS_TYPE)).alias("filters"),
+                (F.array(*periods) if periods else F.array().cast("array<bigint>")).alias("periods"),
+            )
+        )
+    return F.array(*structs)
 
 
-def _keep(mode: str) -> Column:
-    """Join condition: the pair matches, or must be set aside."""
-    content, filters = F.col("content"), F.col("filters")
-    return R.rule_verdict(content, filters, mode) | R.bad_filter_value(content, filters)
+def _judge(logs: DataFrame, rules_col: str, mode: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Evaluate each log's rule array once; keep matching or set-aside pairs."""
+    content = F.col("content")
+    judged = F.transform(
+        F.col(rules_col),
+        lambda r: F.struct(
+            r.alias("rule"),
+            R.rule_verdict(content, r["filters"], mode).alias("ok"),
+            R.bad_filter_value(content, r["filters"]).alias("bad"),
+        ),
+    )
+    keep = F.filter(judged, lambda j: j["ok"] | j["bad"])
+    log_cols = [c for c in logs.columns if c != rules_col]
+    exploded = logs.select(*log_cols, F.explode(keep).alias("_j"))
+    rule_cols = [F.col(f"_j.rule.{c}").alias(c) for c in (*RULE_FIELDS, *extra)]
+    reason = R.set_aside_reason(content, F.col("_j.bad"), F.col("_j.ok"))
+    return exploded.select(*log_cols, *rule_cols, reason.alias("reason"))
+
+
+def _compiled(logs: DataFrame, rows, mode: str) -> DataFrame:
+    """Evaluate rules known on the driver as generated code; keep matching or set-aside pairs."""
+    content = F.col("content")
+    entries = []
+    for r in rows:
+        filters = [f.asDict() for f in (r["filters"] or [])]
+        ok = R.compiled_verdict(content, filters, mode)
+        bad = R.compiled_bad_filter_value(content, filters)
+        groupby = [_lit(g, "string") for g in (r["groupby"] or [])]
+        periods = [_lit(p, "bigint") for p in (r["periods"] or [])]
+        entry = F.struct(
+            _lit(r["rule_id"], "int").alias("rule_id"),
+            (F.array(*groupby) if groupby else F.array().cast("array<string>")).alias("groupby"),
+            (F.array(*periods) if periods else F.array().cast("array<bigint>")).alias("periods"),
+            ok.alias("ok"),
+            bad.alias("bad"),
+        )
+        entries.append(F.when(ok | bad, entry))
+    log_cols = list(logs.columns)
+    exploded = logs.select(*log_cols, F.explode(F.array_compact(F.array(*entries))).alias("_j"))
+    reason = R.set_aside_reason(content, F.col("_j.bad"), F.col("_j.ok"))
+    return exploded.select(
+        *log_cols,
+        F.col("_j.rule_id").alias("rule_id"),
+        F.col("_j.groupby").alias("groupby"),
+        F.lit(None).cast(FILTERS_TYPE).alias("filters"),
+        F.col("_j.periods").alias("periods"),
+        reason.alias("reason"),
+    )
 
 
-def _classify(pairs: DataFrame, mode: str) -> DataFrame:
-    content, filters = F.col("content"), F.col("filters")
-    verdict = R.rule_verdict(content, filters, mode)
-    return pairs.withColumn("reason", R.set_aside_reason(content, filters, verdict))
+def _checked_chunks(rules: DataFrame, n: int, max_rows: int) -> list[DataFrame]:
+    chunks = math.ceil(n / max_rows)
+    keyed = rules.withColumn("_chunk", F.pmod(F.xxhash64("rule_id"), F.lit(chunks)))
+    return [keyed.where(F.col("_chunk") == i).drop("_chunk") for i in range(chunks)]
 
 
-def candidate_pairs(
-    logs: DataFrame,
-    rules: DataFrame,
-    mode: str = "last",
-    max_broadcast_rules: int = MAX_BROADCAST_RULES,
-) -> DataFrame:
+def candidate_pairs(logs: DataFrame, rules: DataFrame, mode: str = "last") -> DataFrame:
     """All (log, rule) pairs that match or are set aside, with ``reason``.
 
     ``logs`` needs ``date_time`` and ``content``; logs without an event time
     never match. ``rules`` needs ``rule_id, groupby, filters, periods``. The
-    result keeps all log and rule columns plus ``reason`` (null for a counted
-    pair). Non-matching pairs are dropped inside the join.
+    result keeps the log columns and the rule columns plus ``reason`` (null
+    for a counted pair).
     """
-    logs = logs.where(F.col("date_time").isNotNull())
+    logs = R.prepare_logs(logs.where(F.col("date_time").isNotNull()))
+    prepared = R.prepare_rules(rules.select(*RULE_FIELDS))
+    n = prepared.count()
+    if n <= MAX_COMPILED_RULES:
+        return _compiled(logs, prepared.collect(), mode)
+    if n <= MAX_INLINE_RULES:
+        inline = _inline_rules(prepared.collect())
+        return _judge(logs.withColumn("_rules", inline), "_rules", mode)
     parts = []
-    for chunk in _checked_chunks(rules, max_broadcast_rules):
-        joined = logs.join(F.broadcast(chunk), on=_keep(mode), how="inner")
-        parts.append(_classify(joined, mode))
-    return _union_all(parts)
-
-
-def candidate_pairs_versioned(
-    logs: DataFrame,
-    versions: DataFrame,
-    mode: str = "last",
-    max_broadcast_rules: int = MAX_BROADCAST_RULES,
-    bucket_seconds: int = 3600,
-) -> DataFrame:
+    for chunk in _checked_chunks(prepared, n, MAX_INLINE_RULES):
+        parts.append(_judge(logs.withColumn("_rules", _inline_rules(chunk.collect())), "_rules", mode))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def candidate_pairs_versioned(logs: DataFrame, versions: DataFrame, mode: str = "last") -> DataFrame:
     """Like :func:`candidate_pairs`, with rules valid in ``[version_from, valid_to)``.
 
-    ``valid_to`` null means open-ended. A log is tested only against the rules
-    of the version in force at its ``date_time``.
+    ``versions`` has one row per rule per version (``version_from, valid_to,
+    rule_id, groupby, filters, periods``); ``valid_to`` null means open-ended.
+    A log is tested only against the rules of the version in force at its
+    ``date_time``; the result also carries ``version_from``.
     """
-    logs = logs.where(F.col("date_time").isNotNull())
-    in_force = (F.col("version_from") <= F.col("date_time")) & (
-        F.col("valid_to").isNull() | (F.col("date_time") < F.col("valid_to"))
+    logs = R.prepare_logs(logs.where(F.col("date_time").isNotNull()))
+    prepared = R.prepare_rules(versions)
+    per_version = prepared.groupBy("version_from", "valid_to").agg(
+        F.collect_list(F.struct(*RULE_FIELDS, "version_from")).alias("_rules")
     )
-    if versions.count() <= max_broadcast_rules:
-        joined = logs.join(F.broadcast(versions), on=in_force & _keep(mode), how="inner")
-    else:
-        joined = _bucketed_interval_join(logs, versions, in_force & _keep(mode), bucket_seconds)
-    return _classify(joined, mode)
-
-
-def _bucketed_interval_join(
-    logs: DataFrame, versions: DataFrame, in_force: Column, bucket_seconds: int
-) -> DataFrame:
-    """Equi-join on time buckets: each version is listed under every bucket it spans."""
-    width = F.lit(bucket_seconds * 1_000_000)
-    # The open end of the last version reaches the latest log; one scalar.
+    width = F.lit(BUCKET_SECONDS * 1_000_000)
+    # The open end of the last version reaches the latest log: one scalar.
     latest = logs.agg(F.max("date_time")).first()[0]
     end = F.coalesce(F.col("valid_to"), F.lit(latest).cast("timestamp"))
-    spans = versions.withColumn(
+    first_bucket = F.floor(F.unix_micros("version_from") / width)
+    listed = per_version.withColumn(
         "_bucket",
-        F.explode(
-            F.sequence(
-                F.floor(F.unix_micros("version_from") / width),
-                F.greatest(
-                    F.floor(F.unix_micros("version_from") / width),
-                    F.floor(F.unix_micros(end) / width),
-                ),
-            )
-        ),
-    )
+        F.explode(F.sequence(first_bucket, F.greatest(first_bucket, F.floor(F.unix_micros(end) / width)))),
+    ).select("_bucket", F.col("version_from").alias("_vf"), F.col("valid_to").alias("_vt"), "_rules")
     keyed = logs.withColumn("_bucket", F.floor(F.unix_micros("date_time") / width))
-    return keyed.join(spans, on="_bucket", how="inner").where(in_force).drop("_bucket")
+    in_force = (F.col("_vf") <= F.col("date_time")) & (F.col("_vt").isNull() | (F.col("date_time") < F.col("_vt")))
+    if listed.count() <= MAX_BROADCAST_ROWS:
+        joined = keyed.join(F.broadcast(listed), "_bucket", "inner").where(in_force)
+    else:
+        salted_logs = keyed.withColumn("_salt", F.pmod(
+                F.xxhash64("date_time", F.map_keys("content"), F.map_values("content")), F.lit(SALT_BUCKETS)
+            ))
+        salted_versions = listed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+        joined = salted_logs.join(salted_versions, ["_bucket", "_salt"], "inner").where(in_force).drop("_salt")
+    joined = joined.drop("_bucket", "_vf", "_vt")
+    return _judge(joined, "_rules", mode, extra=("version_from",))
 
 
 def counted_pairs(pairs: DataFrame) -> DataFrame:
     """Matched pairs that count, with their measures, dimensions and minute."""
     content = F.col("content")
     return pairs.where(F.col("reason").isNull()).select(
-        *[c for c in pairs.columns if c not in ("reason",)],
+        *[c for c in pairs.columns if c not in ("reason", R.NUM_MAP)],
         R.minute_start_ms(F.col("date_time")).alias("minute_ms"),
         R.dim_values(content, F.col("groupby")).alias("dim_values"),
         R.rt_measure(content).alias("rt"),

@@ -23,12 +23,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
-
-
-def _range_bounds(df: DataFrame, numeric: Column, ranges: int) -> list[float]:
+# Inputs up to this many rows form a single range (one window partition of
+# bounded size); larger ones get one range per ROWS_PER_RANGE rows.
+SINGLE_RANGE_ROWS = 200_000
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 4096
+DEFAULT_RANGES = None
+
+
+def _range_bounds(df: DataFrame, numeric: Column, ranges: int | None) -> list[float]:
+    if ranges is None:
+        n = df.count()
+        if n <= SINGLE_RANGE_ROWS:
+            return []
+        ranges = min(MAX_RANGES, -(-n // ROWS_PER_RANGE))
+    if ranges <= 1:
+        return []
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = df.select(numeric.cast("double").alias("_x")).approxQuantile("_x", probs, 0.001)
+    bounds = df.select(numeric.cast("double").alias("_x")).approxQuantile("_x", probs, 0.1 / ranges)
     return sorted(set(b for b in bounds if b is not None))
 
 
@@ -42,8 +54,12 @@ def _search(x: Column, bounds: list[float], lo: int, hi: int) -> Column:
     )
 
 
-def range_index(df: DataFrame, numeric: Column, ranges: int = DEFAULT_RANGES) -> Column:
-    """Index of the quantile range that ``numeric`` falls in (monotone in it)."""
+def range_index(df: DataFrame, numeric: Column, ranges: int | None = DEFAULT_RANGES) -> Column:
+    """Index of the quantile range that ``numeric`` falls in (monotone in it).
+
+    With ``ranges`` None the count of rows decides: small inputs are one
+    range, larger ones get a range per ``ROWS_PER_RANGE`` rows.
+    """
     bounds = _range_bounds(df, numeric, ranges)
     if not bounds:
         return F.lit(0)
@@ -71,7 +87,7 @@ def prefix_max_before(
     order_cols: Sequence[str],
     value: str,
     out_col: str,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = DEFAULT_RANGES,
 ) -> DataFrame:
     """Add ``out_col``: the max of ``value`` over all rows strictly earlier in order.
 
@@ -98,7 +114,7 @@ def next_in_order(
     order_cols: Sequence[str],
     value: str,
     out_col: str,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = DEFAULT_RANGES,
 ) -> DataFrame:
     """Add ``out_col``: ``value`` of the next row in the total order (null for the last)."""
     first = F.col(order_cols[0])
@@ -124,7 +140,7 @@ def position_in_key(
     key_cols: Sequence[str],
     order_cols: Sequence[str],
     out_col: str = "pos",
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = DEFAULT_RANGES,
 ) -> DataFrame:
     """Add ``out_col``: the 0-based position of each row within its key, in order.
 
@@ -153,7 +169,7 @@ def running_count_before(
     order_cols: Sequence[str],
     flag: Column,
     out_col: str,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = DEFAULT_RANGES,
 ) -> DataFrame:
     """Add ``out_col``: per key, how many earlier rows have ``flag`` true."""
     first = F.col(order_cols[0])

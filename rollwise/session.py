@@ -54,6 +54,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/rollwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once to a fresh table in the work root and read it back.
+
+    Used for small tables that several later steps read (rule versions), so
+    their lineage is computed once and cut; the table lives in the shared
+    folder, so it survives the loss of any executor.
+    """
+    path = f"{new_work_dir(spark, name)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
