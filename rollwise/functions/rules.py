@@ -68,15 +68,45 @@ def content_value(content: Column, key: Column | str) -> Column:
 
 
 NUM_MAP = "_content_num"
+RT_COL = "_log_rt"
+RT_BAD_COL = "_log_rt_bad"
+STATUS_BAD_COL = "_log_status_bad"
+SUCCESS_COL = "_log_success"
+MINUTE_COL = "_log_minute_ms"
+PREPARED_COLUMNS = (NUM_MAP, RT_COL, RT_BAD_COL, STATUS_BAD_COL, SUCCESS_COL, MINUTE_COL)
 
 
-def prepare_logs(logs):
-    """Parse every content value as a number once per log (null when not one).
+def prepare_logs(logs, names: list[str] | None = None):
+    """Parse content values as numbers once per log (null when not one).
 
     Filters, measures and set-aside checks then look numbers up in this map
     instead of re-running the number pattern for every (log, rule) pair.
+    With ``names`` only those fields (and ``rt``) are parsed, so long free
+    texts such as user agents are never scanned.
     """
-    return logs.withColumn(NUM_MAP, F.transform_values("content", lambda _k, v: number_value(v)))
+    content = F.col("content")
+    if names is not None:
+        keep = sorted(set(names) | {"rt"})
+        content = F.map_filter(content, lambda k, _v: k.isin(*keep))
+    with_numbers = logs.withColumn(NUM_MAP, F.transform_values(content, lambda _k, v: number_value(v)))
+    # Measures depend on the log only: computed once here, not once per rule.
+    rt = rt_text(F.col("content"))
+    rt_num = F.try_element_at(F.col(NUM_MAP), F.lit("rt"))
+    return with_numbers.select(
+        "*",
+        F.when(rt.isNull(), F.lit(0.0)).otherwise(rt_num).alias(RT_COL),
+        (rt.isNotNull() & rt_num.isNull()).alias(RT_BAD_COL),
+        (~is_plain_int(status_text(F.col("content")))).alias(STATUS_BAD_COL),
+        success_measure(F.col("content")).alias(SUCCESS_COL),
+        minute_start_ms(F.col("date_time")).alias(MINUTE_COL),
+    )
+
+
+def compared_fields(rules) -> list[str]:
+    """Field names that ordered filters of the given rules compare as numbers."""
+    return sorted(
+        {f["name"] for r in rules for f in (r["filters"] or []) if f["operation"] in ORDERED_OPS and f["name"] is not None}
+    )
 
 
 def prepare_rules(rules):
@@ -167,23 +197,30 @@ def success_measure(content: Column) -> Column:
     return F.when(status_text(content).try_cast("int") < 400, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
-def set_aside_reason(content: Column, bad_filter: Column, verdict: Column) -> Column:
+def set_aside_reason(bad_filter: Column, verdict: Column) -> Column:
     """Why a (log, rule) pair is not counted although it may match; null if counted.
 
     A non-numeric operand or value on an applicable ordered filter makes the
     verdict undefined, so such pairs are set aside whatever the other filters
-    say. ``rt`` and ``status`` are only read for matched pairs.
+    say. ``rt`` and ``status`` only matter for matched pairs. Reads the
+    per-log columns added by :func:`prepare_logs`.
     """
-    rt = rt_text(content)
-    status = status_text(content)
     return (
         F.when(bad_filter, F.lit(REJECT_FILTER_VALUE))
         .when(~verdict, F.lit(None).cast("string"))
-        .when(rt.isNotNull() & F.try_element_at(F.col(NUM_MAP), F.lit("rt")).isNull(), F.lit(REJECT_RT))
-        .when(~is_plain_int(status), F.lit(REJECT_STATUS))
+        .when(F.col(RT_BAD_COL), F.lit(REJECT_RT))
+        .when(F.col(STATUS_BAD_COL), F.lit(REJECT_STATUS))
     )
 
 
+def compiled_dim_values(content: Column, groupby: list[str]) -> Column:
+    """Group values for a group-by list known on the driver (no lambdas)."""
+    keys = list(dict.fromkeys(groupby))
+    if not keys:
+        return F.array().cast("array<string>")
+    return F.array(*[F.coalesce(content_value(content, k), F.lit(UNDEFINED)) for k in keys])
+
+
 def dim_values(content: Column, groupby: Column) -> Column:
     """Values of the distinct group-by keys in first-occurrence order."""
     return F.transform(

@@ -38,6 +38,7 @@ BUCKET_SECONDS = 3600
 
 FILTERS_TYPE = "array<struct<name:string,operation:string,value:string,num:double>>"
 RULE_FIELDS = ("rule_id", "groupby", "filters", "periods")
+DIMS_COL = "_pair_dim_values"
 
 
 def _lit(value, dtype: str) -> Column:
@@ -85,7 +86,7 @@ def _judge(logs: DataFrame, rules_col: str, mode: str, extra: tuple[str, ...] =
     log_cols = [c for c in logs.columns if c != rules_col]
     exploded = logs.select(*log_cols, F.explode(keep).alias("_j"))
     rule_cols = [F.col(f"_j.rule.{c}").alias(c) for c in (*RULE_FIELDS, *extra)]
-    reason = R.set_aside_reason(content, F.col("_j.bad"), F.col("_j.ok"))
+    reason = R.set_aside_reason(F.col("_j.bad"), F.col("_j.ok"))
     return exploded.select(*log_cols, *rule_cols, reason.alias("reason"))
 
 
@@ -103,19 +104,21 @@ def _compiled(logs: DataFrame, rows, mode: str) -> DataFrame:
             _lit(r["rule_id"], "int").alias("rule_id"),
             (F.array(*groupby) if groupby else F.array().cast("array<string>")).alias("groupby"),
             (F.array(*periods) if periods else F.array().cast("array<bigint>")).alias("periods"),
+            R.compiled_dim_values(content, list(r["groupby"] or [])).alias("dim_values"),
             ok.alias("ok"),
             bad.alias("bad"),
         )
         entries.append(F.when(ok | bad, entry))
     log_cols = list(logs.columns)
     exploded = logs.select(*log_cols, F.explode(F.array_compact(F.array(*entries))).alias("_j"))
-    reason = R.set_aside_reason(content, F.col("_j.bad"), F.col("_j.ok"))
+    reason = R.set_aside_reason(F.col("_j.bad"), F.col("_j.ok"))
     return exploded.select(
         *log_cols,
         F.col("_j.rule_id").alias("rule_id"),
         F.col("_j.groupby").alias("groupby"),
         F.lit(None).cast(FILTERS_TYPE).alias("filters"),
         F.col("_j.periods").alias("periods"),
+        F.col("_j.dim_values").alias(DIMS_COL),
         reason.alias("reason"),
     )
 
@@ -134,11 +137,13 @@ def candidate_pairs(logs: DataFrame, rules: DataFrame, mode: str = "last") -> Da
     result keeps the log columns and the rule columns plus ``reason`` (null
     for a counted pair).
     """
-    logs = R.prepare_logs(logs.where(F.col("date_time").isNotNull()))
+    logs = logs.where(F.col("date_time").isNotNull())
     prepared = R.prepare_rules(rules.select(*RULE_FIELDS))
     n = prepared.count()
     if n <= MAX_COMPILED_RULES:
-        return _compiled(logs, prepared.collect(), mode)
+        rows = prepared.collect()
+        return _compiled(R.prepare_logs(logs, R.compared_fields(rows)), rows, mode)
+    logs = R.prepare_logs(logs)
     if n <= MAX_INLINE_RULES:
         inline = _inline_rules(prepared.collect())
         return _judge(logs.withColumn("_rules", inline), "_rules", mode)
@@ -159,8 +164,17 @@ def candidate_pairs_versioned(logs: DataFrame, versions: DataFrame, mode: str =
     A log is tested only against the rules of the version in force at its
     ``date_time``; the result also carries ``version_from``.
     """
-    logs = R.prepare_logs(logs.where(F.col("date_time").isNotNull()))
     prepared = R.prepare_rules(versions)
+    # Only fields that some version compares as a number are parsed.
+    names = [
+        r["name"]
+        for r in prepared.select(F.explode("filters").alias("f"))
+        .where(F.col("f.operation").isin(*R.ORDERED_OPS))
+        .select(F.col("f.name").alias("name"))
+        .distinct()
+        .collect()
+    ]
+    logs = R.prepare_logs(logs.where(F.col("date_time").isNotNull()), [n for n in names if n is not None])
     per_version = prepared.groupBy("version_from", "valid_to").agg(
         F.collect_list(F.struct(*RULE_FIELDS, "version_from")).alias("_rules")
     )
@@ -189,14 +203,15 @@ def candidate_pairs_versioned(logs: DataFrame, versions: DataFrame, mode: str =
 
 def counted_pairs(pairs: DataFrame) -> DataFrame:
     """Matched pairs that count, with their measures, dimensions and minute."""
-    content = F.col("content")
+    dims = F.col(DIMS_COL) if DIMS_COL in pairs.columns else R.dim_values(F.col("content"), F.col("groupby"))
+    internal = {"reason", DIMS_COL, *R.PREPARED_COLUMNS}
     return pairs.where(F.col("reason").isNull()).select(
-        *[c for c in pairs.columns if c not in ("reason", R.NUM_MAP)],
-        R.minute_start_ms(F.col("date_time")).alias("minute_ms"),
-        R.dim_values(content, F.col("groupby")).alias("dim_values"),
-        R.rt_measure(content).alias("rt"),
+        *[c for c in pairs.columns if c not in internal],
+        F.col(R.MINUTE_COL).alias("minute_ms"),
+        dims.alias("dim_values"),
+        F.col(R.RT_COL).alias("rt"),
         F.lit(1).cast("bigint").alias("count"),
-        R.success_measure(content).alias("success_count"),
+        F.col(R.SUCCESS_COL).alias("success_count"),
     )
 
 

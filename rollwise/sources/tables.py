@@ -15,9 +15,24 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
-    """Read one table; with ``columns`` only those are scanned."""
+    """Read one table; with ``columns`` only those are scanned.
+
+    A table stored as fewer splits than the cluster has cores (one small
+    file, one row group) would run every later narrow step in that many
+    tasks; such input is spread round-robin over the cores first. Large
+    tables already arrive in many splits and are left as they are.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread_small_input(spark, df)
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

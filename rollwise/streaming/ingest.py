@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.sources import messages as M
-from rollwise.sources.tables import read_path_stream
+from rollwise.sources.tables import read_path_stream, spread_small_input
 from rollwise.streaming.runner import run_available, write_batch
 
 
@@ -72,7 +72,7 @@ def ingest_typed_logs(
     typed_root, quarantine_root = f"{out}/typed", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = M.parse_messages(batch).persist()
+        parsed = M.parse_messages(spread_small_input(spark, batch)).persist()
         try:
             write_batch(M.rejected_messages(parsed), quarantine_root, batch_id)
             write_batch(M.usable_logs(parsed), typed_root, batch_id)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,46 +31,81 @@ SEGMENT_OUT = "key long, marker_seq long, text string, count long"
 SEGMENT_STATE = "text string, count long"
 
 
-def _trunc_div(total: int, n: int) -> int:
-    q = abs(total) // n
-    return q if total >= 0 else -q
+def _ordered_values(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [b[b["value"].notna()] for b in batches]
+    if not frames:
+        return pd.DataFrame({"seq": pd.Series(dtype="int64"), "value": pd.Series(dtype="int64")})
+    rows = pd.concat(frames).sort_values("seq")
+    return rows.assign(value=rows["value"].astype("int64"))
 
 
 def count_window_handler(n: int):
+    """Per-key handler: emit the truncated mean of every completed group of ``n`` values."""
+
     def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         count, total, group_no = state.get if state.exists else (0, 0, 0)
-        frames = [b[b["value"].notna()] for b in batches]
-        rows = pd.concat(frames).sort_values("seq") if frames else pd.DataFrame(columns=["seq", "value"])
-        out = []
-        for seq, value in zip(rows["seq"].tolist(), rows["value"].tolist()):
-            count += 1
-            total += int(value)
-            if count == n:
-                out.append((key[0], group_no, int(seq), _trunc_div(total, n)))
-                count, total, group_no = 0, 0, group_no + 1
-        state.update((count, total, group_no))
-        if out:
-            yield pd.DataFrame(out, columns=["key", "group_no", "last_seq", "average"])
+        rows = _ordered_values(batches)
+        if rows.empty:
+            if not state.exists:
+                state.update((count, total, group_no))
+            return
+        # Position in the open group's sequence: the carried values come first.
+        group = (count + np.arange(len(rows))) // n
+        agg = rows.assign(g=group).groupby("g").agg(size=("value", "size"), sum=("value", "sum"), last=("seq", "max"))
+        agg.loc[0, "size"] += count
+        agg.loc[0, "sum"] += total
+        full = agg[agg["size"] == n]
+        sums = full["sum"].to_numpy(dtype="int64")
+        averages = np.sign(sums) * (np.abs(sums) // n)
+        tail = agg.iloc[-1]
+        last_g = int(agg.index[-1])
+        if tail["size"] == n:
+            state.update((0, 0, group_no + last_g + 1))
+        else:
+            state.update((int(tail["size"]), int(tail["sum"]), group_no + last_g))
+        if len(full):
+            yield pd.DataFrame(
+                {
+                    "key": key[0],
+                    "group_no": group_no + full.index.to_numpy(dtype="int64"),
+                    "last_seq": full["last"].to_numpy(dtype="int64"),
+                    "average": averages,
+                }
+            )
 
     return handle
 
 
 def segment_handler(marker: int):
+    """Per-key handler: a marker emits the values buffered since the previous marker."""
+
     def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         text, count = state.get if state.exists else ("", 0)
-        frames = [b[b["value"].notna()] for b in batches]
-        rows = pd.concat(frames).sort_values("seq") if frames else pd.DataFrame(columns=["seq", "value"])
+        rows = _ordered_values(batches)
+        if rows.empty:
+            if not state.exists:
+                state.update((text, count))
+            return
+        is_marker = (rows["value"] == marker).to_numpy()
+        # Segment of a value: how many markers came before it in this batch.
+        seg = np.cumsum(is_marker) - is_marker
+        values = rows[~is_marker].assign(seg=seg[~is_marker], piece=lambda d: d["value"].astype(str) + " ")
+        texts = values.groupby("seg")["piece"].agg("".join)
+        sizes = values.groupby("seg")["piece"].size()
+        markers = rows["seq"].to_numpy()[is_marker]
         out = []
-        parts = [text]
-        for seq, value in zip(rows["seq"].tolist(), rows["value"].tolist()):
-            if int(value) == marker:
-                if count:
-                    out.append((key[0], int(seq), "".join(parts), count))
-                parts, count = [], 0
-            else:
-                parts.append(f"{int(value)} ")
-                count += 1
-        state.update(("".join(parts), count))
+        for i, marker_seq in enumerate(markers):
+            seg_text = texts.get(i, "")
+            seg_count = int(sizes.get(i, 0))
+            if i == 0:
+                seg_text, seg_count = text + seg_text, count + seg_count
+            if seg_count:
+                out.append((key[0], int(marker_seq), seg_text, seg_count))
+        tail = len(markers)
+        tail_text, tail_count = texts.get(tail, ""), int(sizes.get(tail, 0))
+        if tail == 0:
+            tail_text, tail_count = text + tail_text, count + tail_count
+        state.update((tail_text, tail_count))
         if out:
             yield pd.DataFrame(out, columns=["key", "marker_seq", "text", "count"])
 
