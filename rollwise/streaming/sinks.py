@@ -1,8 +1,8 @@
 """Delivering stream rows to external writers from the executors.
 
 Rows never pass through the driver: ``foreachBatch`` hands each micro-batch
-to ``foreachPartition``, and every task talks to the writer for its own
-partition.
+to ``mapInPandas``, and every task gives its Arrow batches to the writer for
+its own partition.
 
 * :func:`deliver_messages` sends each row at least once: a failed send is
   retried with back-off, a send that still fails raises and fails the
@@ -22,11 +22,12 @@ broker writer follows the same ``send``/``flush``/``close`` shape.
 
 from __future__ import annotations
 
-import json
 import os
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+
+import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,7 @@ from rollwise.streaming.runner import run_available
 
 
 class FolderMessageWriter:
-    """Appends messages as JSON lines to a new file in ``folder`` (one per task attempt)."""
+    """Appends message batches as JSON lines to a new file in ``folder`` (one per task attempt)."""
 
     def __init__(self, folder: str, batch_id: int, partition_id: int):
         os.makedirs(folder, exist_ok=True)
@@ -44,8 +45,10 @@ class FolderMessageWriter:
         self._tmp = self._path + ".pending"
         self._fh = open(self._tmp, "w", encoding="utf-8")
 
-    def send(self, message: dict) -> None:
-        self._fh.write(json.dumps(message, ensure_ascii=False) + "\n")
+    def send(self, messages: pd.DataFrame) -> None:
+        if len(messages):
+            self._fh.write(messages.to_json(orient="records", lines=True, force_ascii=False))
+            self._fh.write("\n")
 
     def flush(self) -> None:
         self._fh.flush()
@@ -63,19 +66,19 @@ class FolderChunkWriter:
         os.makedirs(folder, exist_ok=True)
         self._folder = folder
 
-    def write_chunk(self, chunk_id: str, rows: list[dict]) -> None:
+    def write_chunk(self, chunk_id: str, rows: pd.DataFrame) -> None:
         path = os.path.join(self._folder, f"{chunk_id}.jsonl")
         tmp = f"{path}.{uuid.uuid4().hex[:8]}.pending"
         with open(tmp, "w", encoding="utf-8") as fh:
-            for r in rows:
-                fh.write(json.dumps({**r, "chunk_id": chunk_id}, ensure_ascii=False) + "\n")
+            fh.write(rows.assign(chunk_id=chunk_id).to_json(orient="records", lines=True, force_ascii=False))
+            fh.write("\n")
         os.replace(tmp, path)
 
 
-def _send_with_retry(writer, message: dict, retries: int, backoff_seconds: float) -> None:
+def _send_with_retry(writer, messages: pd.DataFrame, retries: int, backoff_seconds: float) -> None:
     for attempt in range(retries + 1):
         try:
-            writer.send(message)
+            writer.send(messages)
             return
         except Exception:
             if attempt == retries:
@@ -83,6 +86,9 @@ def _send_with_retry(writer, message: dict, retries: int, backoff_seconds: float
             time.sleep(backoff_seconds * (2**attempt))
 
 
+DELIVERED_SCHEMA = "partition int, delivered long"
+
+
 def deliver_messages(
     spark: SparkSession,
     source: str,
@@ -93,22 +99,31 @@ def deliver_messages(
     backoff_seconds: float = 0.2,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Stream rows of ``source`` to writers, at least once (see module notes)."""
+    """Stream rows of ``source`` to writers, at least once (see module notes).
+
+    Each task hands its Arrow batches to its writer as they come; a failed
+    send of a batch is retried, and the writer is flushed before the task
+    reports success.
+    """
     cols = list(columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def per_partition(rows) -> None:
+        def per_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             from pyspark import TaskContext
 
-            writer = writer_factory(batch_id, TaskContext.get().partitionId())
+            part = TaskContext.get().partitionId()
+            writer = writer_factory(batch_id, part)
+            delivered = 0
             try:
-                for row in rows:
-                    _send_with_retry(writer, {c: row[c] for c in cols}, retries, backoff_seconds)
+                for frame in frames:
+                    _send_with_retry(writer, frame, retries, backoff_seconds)
+                    delivered += len(frame)
                 writer.flush()
             finally:
                 writer.close()
+            yield pd.DataFrame({"partition": [part], "delivered": [delivered]})
 
-        batch.select(*cols).foreachPartition(per_partition)
+        batch.select(*cols).mapInPandas(per_partition, DELIVERED_SCHEMA).write.format("noop").mode("overwrite").save()
 
     stream = read_path_stream(spark, source, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
@@ -129,22 +144,34 @@ def deliver_chunks(
         raise ValueError("threshold must be at least 1")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def per_partition(rows) -> None:
+        def per_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             from pyspark import TaskContext
 
             writer = writer_factory()
             part = TaskContext.get().partitionId()
-            buffer: list[dict] = []
+            pending: list[pd.DataFrame] = []
+            held = 0
             n = 0
-            for row in rows:
-                buffer.append({c: row[c] for c in cols})
-                if len(buffer) == threshold:
-                    writer.write_chunk(f"{batch_id}-{part}-{n}", buffer)
-                    buffer, n = [], n + 1
-            if buffer:
-                writer.write_chunk(f"{batch_id}-{part}-{n}", buffer)
-
-        batch.select(*cols).foreachPartition(per_partition)
+            delivered = 0
+            for frame in frames:
+                pending.append(frame)
+                held += len(frame)
+                if held < threshold:
+                    continue
+                rows = pd.concat(pending, ignore_index=True)
+                full = (len(rows) // threshold) * threshold
+                for start in range(0, full, threshold):
+                    writer.write_chunk(f"{batch_id}-{part}-{n}", rows.iloc[start : start + threshold])
+                    n += 1
+                delivered += full
+                pending, held = [rows.iloc[full:]], len(rows) - full
+            if held:
+                # The tail is flushed at the end of the partition, never held back.
+                writer.write_chunk(f"{batch_id}-{part}-{n}", pd.concat(pending, ignore_index=True))
+                delivered += held
+            yield pd.DataFrame({"partition": [part], "delivered": [delivered]})
+
+        batch.select(*cols).mapInPandas(per_partition, DELIVERED_SCHEMA).write.format("noop").mode("overwrite").save()
 
     stream = read_path_stream(spark, source, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)

@@ -185,24 +185,28 @@ def test_chunks_of_threshold_with_tail_flushed(spark, scratch):
     )
     sink = os.path.join(scratch, "sink")
     sinks.deliver_chunks(spark, f"{inbox}/data", f"{scratch}/ck", lambda: sinks.FolderChunkWriter(sink), ["key", "value"], 3)
-    sizes = sorted(sum(1 for _ in open(os.path.join(sink, f))) for f in os.listdir(sink) if f.endswith(".jsonl"))
+    sizes = sorted(
+        sum(1 for line in open(os.path.join(sink, f)) if line.strip()) for f in os.listdir(sink) if f.endswith(".jsonl")
+    )
     assert sizes == [1, 3, 3]
-    delivered = [json.loads(line)["value"] for f in os.listdir(sink) if f.endswith(".jsonl") for line in open(os.path.join(sink, f))]
+    delivered = [
+        json.loads(line)["value"] for f in os.listdir(sink) if f.endswith(".jsonl") for line in open(os.path.join(sink, f)) if line.strip()
+    ]
     assert sorted(delivered) == list(range(7))
 
 
 class FlakyWriter(sinks.FolderMessageWriter):
-    """Fails every third send once, as a broker hiccup would."""
+    """Fails every other send once, as a broker hiccup would."""
 
     def __init__(self, *args):
         super().__init__(*args)
         self._n = 0
 
-    def send(self, message):
+    def send(self, messages):
         self._n += 1
-        if self._n % 3 == 0:
+        if self._n % 2 == 1:
             raise ConnectionError("made-up transient failure for the test")
-        super().send(message)
+        super().send(messages)
 
 
 def test_messages_delivered_at_least_once_with_retries(spark, scratch):
