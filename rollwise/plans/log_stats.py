@@ -52,28 +52,26 @@ def approx_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return usable.groupBy("api", "hour").agg(F.count_distinct("uid").alias("users"))
 
 
-def metric_anomaly_detection(
-    spark: SparkSession, base_dir: str, history_minutes: int = 60, min_history: int = 10, threshold: float = 3.0
+def flag_anomalies(
+    buckets: DataFrame, history_minutes: int = 60, min_history: int = 10, threshold: float = 3.0
 ) -> DataFrame:
-    """Flag minute buckets whose count or success ratio departs from the group's recent pattern.
-
-    For each rule group and minute, the baseline is the mean and standard
-    deviation of the group's buckets in the preceding ``history_minutes``
-    (the current minute excluded). A bucket is anomalous when it has at least
-    ``min_history`` baseline buckets and its count or success ratio lies more
-    than ``threshold`` deviations from the baseline mean. The window is
-    partitioned by group and ordered by minute; a group's bucket series is at
-    most one row per minute, whatever the log volume.
+    """Score minute buckets against the same group's preceding ``history_minutes``.
+
+    The baseline is the mean and sample standard deviation of the group's
+    buckets strictly before the current minute within the history window. A
+    bucket is anomalous when it has at least ``min_history`` baseline buckets
+    and its count or success ratio lies more than ``threshold`` deviations
+    from the baseline mean. The window is partitioned by group and ordered by
+    minute; a group's series holds at most one row per minute, whatever the
+    log volume.
     """
-    buckets = log_metrics.minute_tumble(spark, base_dir).withColumn(
-        "success_ratio", F.col("success_count") / F.col("count")
-    )
+    scored = buckets.withColumn("success_ratio", F.col("success_count") / F.col("count"))
     history = (
         Window.partitionBy("rule_id", "dim_values")
         .orderBy("minute_ms")
-        .rangeBetween(-history_minutes * 60000, -60000)
+        .rangeBetween(-history_minutes * 60000, -1)
     )
-    stats = buckets.select(
+    stats = scored.select(
         "*",
         F.count(F.lit(1)).over(history).alias("history_buckets"),
         F.avg("count").over(history).alias("count_mean"),
@@ -85,13 +83,13 @@ def metric_anomaly_detection(
     def z(value: str, mean: str, std: str):
         return F.when(F.col(std) > 0, (F.col(value) - F.col(mean)) / F.col(std))
 
-    scored = stats.withColumn("count_z", z("count", "count_mean", "count_std")).withColumn(
+    with_z = stats.withColumn("count_z", z("count", "count_mean", "count_std")).withColumn(
         "ratio_z", z("success_ratio", "ratio_mean", "ratio_std")
     )
     flagged = (F.col("history_buckets") >= min_history) & (
         (F.abs(F.coalesce("count_z", F.lit(0.0))) > threshold) | (F.abs(F.coalesce("ratio_z", F.lit(0.0))) > threshold)
     )
-    return scored.select(
+    return with_z.select(
         "rule_id",
         "dim_values",
         "minute_ms",
@@ -104,3 +102,8 @@ def metric_anomaly_detection(
         "ratio_z",
         flagged.alias("is_anomaly"),
     )
+
+
+def metric_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minute buckets of every rule group flagged against the group's recent pattern."""
+    return flag_anomalies(log_metrics.minute_tumble(spark, base_dir))

@@ -17,10 +17,10 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
     """Read one table; with ``columns`` only those are scanned.
 
-    A table stored as fewer splits than the cluster has cores (one small
+    A small table stored as fewer splits than the cluster has cores (one
     file, one row group) would run every later narrow step in that many
     tasks; such input is spread round-robin over the cores first. Large
-    tables already arrive in many splits and are left as they are.
+    tables are never reshuffled here: they arrive in many splits.
     """
     df = spark.read.parquet(table_path(base_dir, name))
     if columns:
@@ -28,9 +28,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     return spread_small_input(spark, df)
 
 
+# Inputs estimated above this size are left in their own splits.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the DataFrame's result."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a small input with too few splits over all cores (see :func:`read_table`)."""
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores and estimated_bytes(df) <= SPREAD_MAX_BYTES:
         return df.repartition(cores)
     return df
 

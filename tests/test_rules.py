@@ -191,3 +191,16 @@ def test_versioned_salted_join_agrees(spark, monkeypatch):
     monkeypatch.setattr(fanout, "MAX_BROADCAST_ROWS", 0)
     pairs = fanout.counted_pairs(fanout.candidate_pairs_versioned(logs_df(spark, X1_LOGS), versions))
     assert sorted(r.event_id for r in pairs.collect()) == [2, 3, 4]
+
+
+def test_gate_bucketed_join_agrees_with_broadcast(spark, data_dir, monkeypatch):
+    from rollwise.operators import asof
+    from rollwise.plans import business
+
+    base = f"{data_dir}/sf0.001"
+    recs = business.records(spark, base)
+    configs = spark.read.parquet(f"{base}/gate_configs.parquet")
+    broadcast = sorted(r.arrival_seq for r in business.gate(recs, configs).collect())
+    monkeypatch.setattr(asof, "MAX_BROADCAST_INTERVALS", 0)
+    bucketed = sorted(r.arrival_seq for r in business.gate(recs, configs).collect())
+    assert broadcast == bucketed and broadcast
