@@ -10,7 +10,7 @@ aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.operators import ordered
@@ -112,20 +112,21 @@ def is_odd(value: Column) -> Column:
     return F.coalesce(value % 2 != 0, F.lit(False))
 
 
-def parity_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Odd values kept; the dropped rows are counted in the same pass.
+def keep_odd(df: DataFrame, value: str = "value") -> tuple[DataFrame, Observation]:
+    """Rows with an odd ``value``, and an observation that counts the others.
 
-    The count is an observed metric of the query: read it from
-    ``observation.get`` after an action on the result.
+    The count is gathered in the same pass as the filter (an observed metric
+    of the query); read ``observation.get["dropped"]`` after an action.
     """
-    from pyspark.sql import Observation
-
-    src = keyed_values(spark, base_dir).select("seq", "value")
-    observation = Observation("parity_filter")
-    observed = src.observe(observation, F.count_if(~is_odd(F.col("value"))).alias("dropped"))
-    out = observed.where(is_odd(F.col("value")))
-    out.observation = observation
-    return out
+    observation = Observation("odd_filter")
+    observed = df.observe(observation, F.count_if(~is_odd(F.col(value))).alias("dropped"))
+    return observed.where(is_odd(F.col(value))), observation
+
+
+def parity_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Odd values kept; the dropped rows are counted in the same pass."""
+    kept, _ = keep_odd(keyed_values(spark, base_dir).select("seq", "value"))
+    return kept
 
 
 def filter_drop_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each ``.sql`` file here is named for what it computes and reads the input
 tables as views under their own names. A file may include another one as a

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with reference SQL run in DuckDB."""
+"""Helpers that compare a Spark result with SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 

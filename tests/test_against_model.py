@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-import reference_model as RM
+import python_model as RM
 from compare import _norm, diff, rows_of_spark
 from rollwise.plans import log_metrics, messages, rule_versions, streaming_jobs
 
