@@ -150,3 +150,37 @@ def running_word_counts(
 def current_word_counts(updates: DataFrame) -> DataFrame:
     """The latest count of every word from the update log."""
     return updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+
+
+def windowed_word_counts(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    time_col: str | None = None,
+    seconds: int = 5,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """White-space token counts per tumbling window, as a stream.
+
+    Windows are taken over ``time_col`` when given (a replayed arrival time)
+    or over the processing time at which each micro-batch is read. Counts
+    live in the aggregation state; each micro-batch appends the windows it
+    changed, tagged with ``batch_id``, and the latest row per window and word
+    is current.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+
+    stream = read_path_stream(spark, source, max_files_per_trigger)
+    stamp = F.col(time_col) if time_col else F.current_timestamp()
+    tokens = stream.select(stamp.alias("_t"), F.explode(X.whitespace_tokens(F.col("line"))).alias("word"))
+    counts = tokens.groupBy(F.window("_t", f"{seconds} seconds").alias("w"), "word").count()
+    flat = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+    run_available(flat.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+
+
+def current_window_counts(updates: DataFrame) -> DataFrame:
+    """The latest count of every (window, word) from the update log."""
+    return updates.groupBy("window_start", "window_end", "word").agg(F.max_by("count", "batch_id").alias("count"))

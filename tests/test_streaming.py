@@ -219,3 +219,31 @@ def test_messages_delivered_at_least_once_with_retries(spark, scratch):
     )
     got = spark.read.schema("msg_key string, value string, topic string").option("pathGlobFilter", "*.jsonl").json(sink)
     assert sorted(tuple(r) for r in got.distinct().collect()) == sorted(rows)
+
+
+def test_windowed_word_count_stream_replays_arrival_time(spark, data_dir, scratch):
+    from rollwise.plans import text_jobs
+
+    src = f"{data_dir}/sf0.001/socket_lines.parquet"
+    inbox, parts = staged(src, scratch, "line_id")
+    for p in parts:
+        publish(inbox, p)
+        stateful.windowed_word_counts(spark, inbox, f"{scratch}/updates", f"{scratch}/ck", time_col="arrival_ts")
+    got = stateful.current_window_counts(read_batches(spark, f"{scratch}/updates"))
+    expected = text_jobs.windowed_word_count(spark, f"{data_dir}/sf0.001")
+    cols = ["window_start", "window_end", "word", "count"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in expected.select(*cols).collect())
+
+
+def test_windowed_word_count_stream_on_processing_time(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/socket_lines.parquet"
+    inbox, parts = staged(src, scratch, "line_id", parts=1)
+    publish(inbox, parts[0])
+    stateful.windowed_word_counts(spark, inbox, f"{scratch}/updates", f"{scratch}/ck")
+    got = stateful.current_window_counts(read_batches(spark, f"{scratch}/updates"))
+    total = got.agg({"count": "sum"}).first()[0]
+    lines = spark.read.parquet(src)
+    from rollwise.functions import text as X
+    from pyspark.sql import functions as F
+
+    assert total == lines.select(F.explode(X.whitespace_tokens(F.col("line")))).count()
