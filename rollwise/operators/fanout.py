@@ -32,6 +32,7 @@ from rollwise.functions import rules as R
 
 MAX_COMPILED_RULES = 300
 MAX_INLINE_RULES = 5_000
+# Broadcast bound of the version table, in (bucket, rule) entries.
 MAX_BROADCAST_ROWS = 200_000
 SALT_BUCKETS = 32
 BUCKET_SECONDS = 3600
@@ -139,14 +140,14 @@ def candidate_pairs(logs: DataFrame, rules: DataFrame, mode: str = "last") -> Da
     """
     logs = logs.where(F.col("date_time").isNotNull())
     prepared = R.prepare_rules(rules.select(*RULE_FIELDS))
-    n = prepared.count()
-    if n <= MAX_COMPILED_RULES:
-        rows = prepared.collect()
-        return _compiled(R.prepare_logs(logs, R.compared_fields(rows)), rows, mode)
+    # One bounded fetch both checks the size and brings a small rule set over.
+    head = prepared.limit(MAX_INLINE_RULES + 1).collect()
+    if len(head) <= MAX_COMPILED_RULES:
+        return _compiled(R.prepare_logs(logs, R.compared_fields(head)), head, mode)
     logs = R.prepare_logs(logs)
-    if n <= MAX_INLINE_RULES:
-        inline = _inline_rules(prepared.collect())
-        return _judge(logs.withColumn("_rules", inline), "_rules", mode)
+    if len(head) <= MAX_INLINE_RULES:
+        return _judge(logs.withColumn("_rules", _inline_rules(head)), "_rules", mode)
+    n = prepared.count()
     parts = []
     for chunk in _checked_chunks(prepared, n, MAX_INLINE_RULES):
         parts.append(_judge(logs.withColumn("_rules", _inline_rules(chunk.collect())), "_rules", mode))
@@ -189,7 +190,8 @@ def candidate_pairs_versioned(logs: DataFrame, versions: DataFrame, mode: str =
     ).select("_bucket", F.col("version_from").alias("_vf"), F.col("valid_to").alias("_vt"), "_rules")
     keyed = logs.withColumn("_bucket", F.floor(F.unix_micros("date_time") / width))
     in_force = (F.col("_vf") <= F.col("date_time")) & (F.col("_vt").isNull() | (F.col("date_time") < F.col("_vt")))
-    if listed.count() <= MAX_BROADCAST_ROWS:
+    entries = listed.agg(F.sum(F.size("_rules"))).first()[0] or 0
+    if entries <= MAX_BROADCAST_ROWS:
         joined = keyed.join(F.broadcast(listed), "_bucket", "inner").where(in_force)
     else:
         salted_logs = keyed.withColumn("_salt", F.pmod(

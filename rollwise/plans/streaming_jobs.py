@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.plans import business, log_metrics, rule_versions, timed_lines
+from rollwise.plans import business, log_metrics, metric_upsert, rule_versions, timed_lines
 from rollwise.session import new_work_dir, ship_package, use_utc
 from rollwise.sources.tables import read_path_stream, table_path
 from rollwise.streaming import ingest, sinks, stateful, watermarked
@@ -121,16 +121,14 @@ def log_metrics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flagship stream: topic to rolled-up rule metrics, with late logs dropped."""
     use_utc(spark)
     work = new_work_dir(spark, "log_metrics_stream")
-    buckets = watermarked.log_metric_buckets(
+    watermarked.log_metric_buckets(
         spark,
         table_path(base_dir, "log_messages"),
         lambda: rule_versions.versioned_rules(spark, base_dir),
         work,
         f"{work}/checkpoint",
     )
-    metrics = watermarked.metrics_from_buckets(spark, buckets).select(*log_metrics.METRIC_COLUMNS)
-    metrics.write.mode("overwrite").parquet(f"{work}/metrics")
-    return spark.read.parquet(f"{work}/metrics")
+    return metric_upsert.read_metrics(spark, work)
 
 
 MESSAGE_SCHEMA = "msg_key string, value string, topic string"

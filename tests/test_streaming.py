@@ -8,7 +8,7 @@ import time
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from rollwise.plans import business, sequences, timed_lines
+from rollwise.plans import business, metric_upsert, sequences, timed_lines
 from rollwise.plans.text_jobs import count_words
 from rollwise.sources import messages as M
 from rollwise.streaming import ingest, sinks, stateful, watermarked
@@ -141,10 +141,10 @@ def test_metric_stream_is_the_same_whatever_the_split(spark, data_dir, scratch):
         inbox, paths = staged(src, folder, "broker_ts", parts)
         for p in paths:
             publish(inbox, p)
-            buckets = watermarked.log_metric_buckets(
+            watermarked.log_metric_buckets(
                 spark, inbox, lambda: rule_versions.versioned_rules(spark, base), f"{folder}/out", f"{folder}/ck"
             )
-        metrics = watermarked.metrics_from_buckets(spark, buckets)
+        metrics = metric_upsert.read_metrics(spark, f"{folder}/out")
         rows = metrics.collect()
         results.append(
             sorted((r.rule_id, tuple(r.dim_values), r.period, r.start_ms, repr(round(r.rt, 6)), r["count"]) for r in rows)
