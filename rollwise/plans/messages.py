@@ -40,11 +40,15 @@ def log_reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly count of unusable messages by reason, by arrival hour."""
     use_utc(spark)
     parsed = M.parse_messages(raw_messages(spark, base_dir, "broker_ts", "msg_value"))
-    return (
-        parsed.where(F.col("reason").isNotNull())
-        .groupBy(F.date_trunc("hour", "broker_ts").alias("hour"), "reason")
-        .agg(F.count(F.lit(1)).alias("messages"))
+    # One count per known reason and hour, then unpivoted: no filter touches
+    # the reason itself, so the parse is never pushed below the spread of
+    # the input and runs once per message.
+    reasons = (M.REASON_ENCODING, M.REASON_JSON, M.REASON_CONTENT, M.REASON_TIME)
+    wide = parsed.groupBy(F.date_trunc("hour", "broker_ts").alias("hour")).agg(
+        *[F.count_if(F.col("reason") == r).alias(r) for r in reasons]
     )
+    long = wide.unpivot("hour", list(reasons), "reason", "messages")
+    return long.where(F.col("messages") > 0)
 
 
 def log_message_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,9 +100,12 @@ def metric_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     rules = log_metrics.static_rules(spark, base_dir)
     typed = log_metrics.typed_logs(spark, base_dir).select("date_time", "content")
-    parsed = M.usable_logs(M.parse_messages(raw_messages(spark, base_dir))).select("date_time", "content")
+    # Parsed once and kept, so the usable-message filter is not pushed below
+    # the parse (which would parse every message twice).
+    parsed = M.parse_messages(raw_messages(spark, base_dir)).select("reason", "date_time", "content").persist()
+    usable = parsed.where(F.col("reason").isNull()).select("date_time", "content")
     parts = []
-    for logs in (typed, parsed):
+    for logs in (typed, usable):
         pairs = fanout.counted_pairs(fanout.candidate_pairs(logs, rules))
         parts.append(rollup.minute_buckets(pairs, keep_periods=False))
     return rollup.merge_buckets(*parts)
