@@ -130,9 +130,10 @@ def encode_metrics(metrics: DataFrame, rules: DataFrame, topic: str = "log-metri
 
     The key is the hex SHA-1 of the rule id followed by the value of every
     group-by entry (repeats included), then the period as text. Rules are
-    joined back by id from the bounded rule table.
+    joined back by id; adaptive execution broadcasts the rule side when its
+    measured size allows.
     """
-    keyed = metrics.join(F.broadcast(rules.select("rule_id", "groupby")), "rule_id", "inner")
+    keyed = metrics.join(rules.select("rule_id", "groupby"), "rule_id", "inner")
     distinct_keys = F.array_distinct(F.col("groupby"))
     all_values = F.transform(
         F.col("groupby"), lambda g: F.element_at(F.col("dim_values"), F.array_position(distinct_keys, g).cast("int"))
@@ -205,3 +206,19 @@ def late_log_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return traced.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("matched"), F.count_if(F.col("is_late")).alias("late")
     )
+
+
+def rule_reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set-aside (log, rule) pairs per event hour, rule and reason.
+
+    The metric jobs skip pairs whose compared value, ``rt`` or ``status``
+    cannot be read; this report counts them so a bad producer or a bad rule
+    shows up instead of silently lowering the metrics.
+    """
+    pairs = rule_pairs(spark, base_dir)
+    hour = F.date_trunc("hour", F.col("date_time"))
+    return (
+        pairs.where(F.col("reason").isNotNull())
+        .groupBy(hour.alias("hour"), "rule_id", "reason")
+        .agg(F.count(F.lit(1)).alias("pairs"))
+    )
