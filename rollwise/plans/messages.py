@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollwise.operators import fanout, rollup
 from rollwise.plans import log_metrics
-from rollwise.session import new_work_dir, use_utc
+from rollwise.session import materialize, new_work_dir, use_utc
 from rollwise.sources import messages as M
 from rollwise.sources.tables import read_table
 
@@ -100,9 +100,12 @@ def metric_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     rules = log_metrics.static_rules(spark, base_dir)
     typed = log_metrics.typed_logs(spark, base_dir).select("date_time", "content")
-    # Parsed once and kept, so the usable-message filter is not pushed below
-    # the parse (which would parse every message twice).
-    parsed = M.parse_messages(raw_messages(spark, base_dir)).select("reason", "date_time", "content").persist()
+    # Parsed once into a table in the work folder, then filtered: a filter on
+    # the reason before the write would be pushed below the parse and parse
+    # every message twice.
+    parsed = materialize(
+        spark, M.parse_messages(raw_messages(spark, base_dir)).select("reason", "date_time", "content"), "parsed_logs"
+    )
     usable = parsed.where(F.col("reason").isNull()).select("date_time", "content")
     parts = []
     for logs in (typed, usable):
