@@ -47,9 +47,14 @@ def route(recs: DataFrame) -> DataFrame:
     return recs.withColumn("route", r).where(r.isin(*ROUTES))
 
 
+def write_routes(recs: DataFrame, out: str) -> None:
+    """Write routed records under ``out``, one ``route=<id>`` folder per route."""
+    route(recs).write.mode("overwrite").partitionBy("route").parquet(out)
+
+
 def split_select(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route records into one output folder per route and return what was written."""
     out = f"{new_work_dir(spark, 'split_select')}/routes"
-    route(records(spark, base_dir)).write.mode("overwrite").partitionBy("route").parquet(out)
+    write_routes(records(spark, base_dir), out)
     written = spark.read.parquet(out)
     return written.select("arrival_seq", F.col("route").cast("string").alias("route"))

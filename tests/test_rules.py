@@ -204,3 +204,16 @@ def test_gate_bucketed_join_agrees_with_broadcast(spark, data_dir, monkeypatch):
     monkeypatch.setattr(asof, "MAX_BROADCAST_INTERVALS", 0)
     bucketed = sorted(r.arrival_seq for r in business.gate(recs, configs).collect())
     assert broadcast == bucketed and broadcast
+
+
+def test_routes_land_in_their_own_folders(spark, data_dir, scratch):
+    import os
+
+    from rollwise.plans import business
+
+    recs = business.records(spark, f"{data_dir}/sf0.001")
+    out = os.path.join(scratch, "routes")
+    business.write_routes(recs, out)
+    assert sorted(n for n in os.listdir(out) if n.startswith("route=")) == ["route=1", "route=2"]
+    ones = spark.read.parquet(os.path.join(out, "route=1"))
+    assert ones.count() == recs.where("biz_id = 1").count()
