@@ -7,16 +7,23 @@ or per result), with digests in place of bulky values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.llm import quality_rules
+from rollwise.llm import language_id, piece_codec, quality_rules, secret_scan
 from rollwise.sources.tables import table_path
 
 # Labelled documents that stand for the trusted target of the quality rules.
 TRUSTED_DOCUMENTS = 20_000
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a tokenizer file; its folder defaults to ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _table(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name)).select(*columns)
 
@@ -35,3 +42,44 @@ def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents", "doc_id", "text")
     judged = quality_rules.judge(docs, fitted_log_ratios(spark, docs, base_dir))
     return judged.select("doc_id", *quality_rules.MEASURES, "log_ratio", "base_failed", "kept")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document; three quarters of them may teach it.
+
+    Documents whose id hashes to 2 (mod 4) are held out to measure accuracy.
+    """
+    docs = _table(spark, base_dir, "documents", "doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    trees = language_id.fit(docs.where(~held_out))
+    found = language_id.with_language(docs.select("doc_id", "text"), trees)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secret_scan.with_secrets(_table(spark, base_dir, "documents", "doc_id", "text"))
+    spans = F.col("secrets")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter(spans, lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in secret_scan.BASE_KINDS),
+        F.sha2(secret_scan.spans_text(base), 256).alias("base_sha256"),
+        secret_scan.spans_text(spans).alias("spans"),
+    )
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    coded = piece_codec.with_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
+    return coded.select(
+        "doc_id",
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("pieces.ids", ","), 256).alias("ids_sha256"),
+        F.sha2(F.col("pieces.decoded"), 256).alias("decoded_sha256"),
+    )
