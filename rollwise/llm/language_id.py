@@ -36,7 +36,7 @@ DEPTH = 5
 SAMPLE_TEXTS = 600
 
 # Bytes scored at a time.
-CHUNK = 1 << 19
+CHUNK = 1 << 16
 
 
 @dataclass

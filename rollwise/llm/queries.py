@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.llm import language_id, piece_codec, quality_rules, secret_scan
+from rollwise.llm import language_id, packing, piece_codec, quality_rules, secret_scan, vector_search
+from rollwise.session import materialize
 from rollwise.sources.tables import table_path
 
 # Labelled documents that stand for the trusted target of the quality rules.
@@ -83,3 +84,21 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join("pieces.ids", ","), 256).alias("ids_sha256"),
         F.sha2(F.col("pieces.decoded"), 256).alias("decoded_sha256"),
     )
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 2048 tokens."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packing.pack(materialize(spark, pieces, "token-pieces")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product, for every fiftieth vector."""
+    rows = _table(spark, base_dir, "embeddings", "vec_id", "embedding")
+    vectors = rows.where(vector_search.usable(F.col("embedding"))).select(
+        F.col("vec_id").alias("id"), vector_search.integer_components(F.col("embedding")).alias("vector")
+    )
+    return vector_search.top_k(vectors, vectors.where(F.col("id") % 50 == 0), k=5)
