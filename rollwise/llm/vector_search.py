@@ -29,10 +29,8 @@ from rollwise.session import materialize, ship_package
 # Width of a grid cell, in units of the integer components.
 CELL = 16
 # Vectors per block and queries per block; they bound a task's memory.
-BLOCK_ROWS = 2048
-QUERY_ROWS = 1024
-
-BLOCK_TYPE = "block long, ids binary, cells binary, exact binary"
+BLOCK_ROWS = 8192
+QUERY_ROWS = 512
 
 
 def integer_components(vector: Column, scale: int = 256) -> Column:
@@ -46,6 +44,18 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & F.forall(vector, finite), F.lit(False))
 
 
+def _small(numbers: np.ndarray) -> bytes:
+    """Whole numbers in the fewest bytes each that hold all of them."""
+    low, high = numbers.min(), numbers.max()
+    fits = next(t for t in (np.int8, np.int16, np.int32, np.int64) if np.iinfo(t).min <= low and high <= np.iinfo(t).max)
+    return numbers.astype(fits).tobytes()
+
+
+def _numbers(data: bytes, rows: int, components: int) -> np.ndarray:
+    """The array that :func:`_small` stored."""
+    return np.frombuffer(data, f"i{len(data) // (rows * components)}").reshape(rows, components)
+
+
 def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
     """Pack (id, vector) rows into blocks, within the partitions they are in."""
 
@@ -56,16 +66,10 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
                 for at in range(0, len(same), rows):
                     part = same.iloc[at : at + rows]
                     exact = np.array(part["vector"].tolist(), np.int64)
-                    data = part["id"].to_numpy(np.int64).tobytes(), (exact // CELL).astype(np.int32).tobytes()
-                    yield pd.DataFrame([(*data, exact.tobytes())], columns=["ids", "cells", "exact"])
+                    row = part["id"].to_numpy(np.int64).tobytes(), exact.shape[1], _small(exact // CELL), _small(exact)
+                    yield pd.DataFrame([row], columns=["ids", "components", "cells", "exact"])
 
-    packed = vectors.mapInPandas(pack, "ids binary, cells binary, exact binary")
-    return packed.withColumn("block", F.monotonically_increasing_id())
-
-
-def scan(ids: np.ndarray, cells: np.ndarray, exact: np.ndarray, query_id: int, query: np.ndarray, k: int):
-    """The k best (score, id) of one block for one query, best first."""
-    return _best(ids, exact, query_id, query, k, *_bounds(cells, query[None, :]))
+    return vectors.mapInPandas(pack, "ids binary, components int, cells binary, exact binary")
 
 
 def _bounds(cells: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +82,7 @@ def _bounds(cells: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _best(ids, exact, query_id, query, k, middle, half) -> list[tuple[int, int]]:
-    middle = middle[0] if middle.ndim == 2 else middle
-    half = float(np.ravel(half)[0])
+    """The k best (score, id) of one block for one query, best first."""
     others = np.flatnonzero(ids != query_id)
     if len(others) > k:
         # The k best lower bounds are a floor for the k-th best score.
@@ -107,17 +110,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     stored = materialize(spark, _blocks(vectors, BLOCK_ROWS), "vector-blocks")
     asked = materialize(spark, _blocks(queries, QUERY_ROWS).drop("cells"), "query-blocks")
     # A block of queries is copied once for each block of vectors it meets.
-    pairs = stored.crossJoin(asked.select(F.col("ids").alias("query_ids"), F.col("exact").alias("queries")))
+    asked = asked.toDF("query_ids", "query_components", "queries")
+    pairs = stored.crossJoin(asked)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 ids, query_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.query_ids, np.int64)
-                exact = np.frombuffer(row.exact, np.int64).reshape(len(ids), -1)
-                wanted = np.frombuffer(row.queries, np.int64).reshape(len(query_ids), -1)
-                if exact.shape[1] != wanted.shape[1]:
+                if row.components != row.query_components:
                     continue
-                cells = np.frombuffer(row.cells, np.int32).reshape(exact.shape)
+                exact, cells = (_numbers(data, len(ids), row.components) for data in (row.exact, row.cells))
+                wanted = _numbers(row.queries, len(query_ids), row.components).astype(np.int64)
                 middle, half = _bounds(cells, wanted)
                 found = [
                     (query_id, vec_id, score)
