@@ -2,14 +2,16 @@
 
 Every stage takes (spark, docs, base_dir) and returns a DataFrame; its result
 is written as Parquet and read again as the next stage's ``docs``. All stages
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. ``base_dir`` holds the table
+of labels that the first two stages learn from.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollwise.llm import quality_rules, queries
+from rollwise.llm import jaccard_join, packing, quality_classifier, quality_rules, queries, secret_scan
 from rollwise.session import materialize
 from rollwise.sources.tables import table_path
 
@@ -20,8 +22,43 @@ def drop_rejected_documents(spark: SparkSession, docs: DataFrame, base_dir: str)
     return judged.where("kept").select(*docs.columns)
 
 
+def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep the documents that the quality classifier takes for good."""
+    measured = quality_classifier.with_statistics(docs.select("doc_id", "text")).drop("text")
+    labels = spark.read.parquet(table_path(base_dir, "labels"))
+    model = queries.fitted_classifier(spark, materialize(spark, measured, "text-statistics"), labels)
+    scored = quality_classifier.with_score(quality_classifier.with_statistics(docs, result="_statistics"), model, "_statistics", "_score")
+    return scored.where(F.col("_score") >= queries.GOOD_SCORE).select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    Two documents are near duplicates from 80 % equal shingles of five words.
+    """
+    groups = jaccard_join.near_duplicates(docs, percent=80, shingle_words=5)
+    others = groups.where("component_id <> doc_id").select("doc_id")
+    return docs.join(materialize(spark, others, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Replace the secrets in all texts; no document is dropped."""
+    clean = secret_scan.redact_secrets(docs)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packing.pack(materialize(spark, pieces, "token-pieces"))
+
+
 STAGES = [
     ("quality rules", drop_rejected_documents),
+    ("quality classifier", drop_low_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("secrets", redact_secrets),
+    ("packing", pack_sequences),
 ]
 
 

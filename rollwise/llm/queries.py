@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.llm import language_id, packing, piece_codec, quality_rules, secret_scan, vector_search
+from rollwise.llm import (
+    jaccard_join,
+    language_id,
+    packing,
+    piece_codec,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    url_reputation,
+    vector_search,
+    warc,
+)
 from rollwise.session import materialize
 from rollwise.sources.tables import table_path
 
@@ -25,6 +36,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# Rules of the URL filter: host and beginning of the path.
+BLOCKED_URLS = ("net/", "example.com/de/")
+ALLOWED_URLS = ("example.net/en/", "org/fr/")
+# Words of visible text from which a page counts as useful.
+USEFUL_WORDS = 50
+
+# Probability from which a document counts as good.
+GOOD_SCORE = 0.3
+
+
 def _table(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name)).select(*columns)
 
@@ -102,3 +123,58 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), vector_search.integer_components(F.col("embedding")).alias("vector")
     )
     return vector_search.top_k(vectors, vectors.where(F.col("id") % 50 == 0), k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of every document whose members are linked by 90 % equal three-word shingles."""
+    return jaccard_join.near_duplicates(_table(spark, base_dir, "documents", "doc_id", "text"), percent=90, shingle_words=3)
+
+
+def fitted_classifier(
+    spark: SparkSession, measured: DataFrame, labels: DataFrame
+) -> quality_classifier.Discriminant:
+    """Quality classifier from documents with statistics and a table of labels."""
+    known = measured.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    return quality_classifier.fit(known.where(F.col("label").isin(0, 1)))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document; four fifths of the labels may teach it."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    measured = quality_classifier.with_statistics(docs).drop("text")
+    measured = materialize(spark, measured, "text-statistics")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, base_dir, "labels", "doc_id", "quality").where(~held_out)
+    scored = quality_classifier.with_score(measured, fitted_classifier(spark, measured, labels))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and return what the archives hold."""
+    pages = _table(spark, base_dir, "pages", "page_id", "url", "html")
+    files = warc.write_archives(pages, warc.archive_folder(spark), date="2026-01-01T00:00:00Z")
+    records = warc.read_archives(files, payloads=False).where("problem is null")
+    page_id = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    return records.select(
+        page_id("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", page_id("refers_to")).alias("refers_to"),
+    )
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by URL rules and the reputation of its host.
+
+    The outcome of a page is whether its text, without markup, is long enough
+    to be useful.
+    """
+    pages = _table(spark, base_dir, "pages", "page_id", "url", "html")
+    visible = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    useful = F.coalesce(F.regexp_count(visible, F.lit(r"\S+")) >= USEFUL_WORDS, F.lit(False))
+    outcomes = url_reputation.with_url_parts(pages).select("host", useful.alias("good"))
+    judged = url_reputation.judge_urls(pages.select("page_id", "url"), outcomes, BLOCKED_URLS, ALLOWED_URLS)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "good_share_bound")
