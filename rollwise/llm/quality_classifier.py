@@ -95,7 +95,8 @@ def fit(labelled: DataFrame, label: str = "label", column: str = "statistics") -
             for value, part in batch.groupby("label")["rows"]:
                 rows = np.column_stack([np.ones(len(part)), np.array(part.tolist())])
                 total[value] = total.get(value, 0) + rows.T @ rows
-        yield pd.DataFrame({"label": list(total), "products": [m.ravel() for m in total.values()]})
+        for value, products in total.items():
+            yield pd.DataFrame({"label": [value], "products": [products.ravel()]})
 
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(column).alias("rows")).dropna()
