@@ -18,8 +18,9 @@ from rollwise.sources.tables import table_path
 
 def drop_rejected_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    judged = quality_rules.judge(docs, queries.fitted_log_ratios(spark, docs, base_dir))
-    return judged.where("kept").select(*docs.columns)
+    judged = quality_rules.judge(docs.select(F.struct("*").alias("document"), "text"), queries.fitted_log_ratios(spark, docs, base_dir))
+    # Stored first: as a filter, the verdict would be computed anew for every measure in it.
+    return materialize(spark, judged.select("document", "kept"), "judged-documents").where("kept").select("document.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
