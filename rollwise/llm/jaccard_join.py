@@ -4,10 +4,11 @@ Two texts are linked if their sets of word shingles have a Jaccard
 similarity of at least a threshold; groups are what links connect. The join
 loses no link and never lists all pairs of a group:
 
-1. Equal sets are one node, however many texts have them.
-2. Shingles are dealt to k parts by their hash. Linked sets differ in fewer
-   than k shingles, so at least one part is equal; only sets that share a part
-   can be linked, and what shares parts forms a cluster.
+1. Shingles are put in a global order, the rarest first. Linked sets share one
+   of the first few: so few that the rest alone is too small for a link.
+   Shingles that no other text has need not be looked at.
+2. Equal sets are one node, however many texts have them; nodes that share one
+   of those first shingles form a cluster.
 3. Clusters are cut into blocks of bounded size, and every two blocks of a
    cluster are joined with a prefix tree: sets are stored with the most common
    shingles first, sets with a common beginning share the overlap counted so
@@ -23,7 +24,6 @@ returned. Shingles and sets are compared by 64-bit hashes.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +38,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Bounds of a block: sets, and shingles in all of them.
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 200_000
+# Characters of the texts whose shingles are counted together, and characters of
+# all texts for each range of shingle hashes that is summed up in one step.
+CHUNK_CHARS = 2_000_000
+RANGE_CHARS = 8_000_000
 
 # Odd constants that spread the bits of word hashes.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -79,32 +83,24 @@ def shingle_set(text: str | None, hashes: WordHashes, shingle_words: int) -> np.
     return np.unique(mixed)
 
 
-class Parts:
-    """Which parts of a set must be compared, for sets of all sizes.
+def node_of(shingles: np.ndarray) -> int | None:
+    """Hash of a set; none for the empty one."""
+    if not len(shingles):
+        return None
+    total = _mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles))
+    return int(_mixed(total).view(np.int64)[0])
 
-    With a similarity of p percent, a set of n shingles and a larger one differ
-    in at most n * (100 - p) / p shingles. Sizes are put into classes; a class
-    has one part more than its largest set allows differences. A set is dealt
-    for the class of its own size and for those of all smaller partners.
-    """
 
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.bounds = [1]
-        while self.bounds[-1] < 1 << 40:
-            self.bounds.append(self.bounds[-1] * 3 // 2 + 1)
-
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        n = len(shingles)
-        smallest = -(-n * self.percent // 100)
-        found = []
-        for c in range(bisect_right(self.bounds, smallest) - 1, bisect_right(self.bounds, n)):
-            k = (self.bounds[c + 1] - 1) * (100 - self.percent) // self.percent + 1
-            part = (shingles >> np.uint64(20)) % np.uint64(k)
-            sums = np.zeros(k, np.uint64)
-            np.add.at(sums, part.astype(np.int64), _mixed(shingles))
-            found.append(_mixed(_mixed(sums + np.uint64(c)) + np.arange(k, dtype=np.uint64) * MIX[1]))
-        return np.concatenate(found)
+def first_shingles(shingles: np.ndarray, n_texts: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set, one of which every linked set has.
+
+    A linked set shares at least ``percent`` of the shingles, so it cannot miss
+    more than the rest. ``n_texts`` orders them; those of one text are left out.
+    """
+    alone = int((n_texts == 1).sum())
+    n = len(shingles) - -(-len(shingles) * percent // 100) + 1 - alone
+    order = np.lexsort((shingles, n_texts))
+    return shingles[order[alone : alone + max(n, 0)]]
 
 
 def enough_overlap(n_a, n_b, percent: int):
@@ -238,33 +234,68 @@ def connected(edges: DataFrame) -> DataFrame:
     return larger.select(F.col("a").alias("node"), F.col("b").alias("component")).union(names)
 
 
-def _described(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Per text: number of shingles, hash of the set, and the keys of its parts.
+def _described(texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """Per text: number of shingles, hash of the set, and its first shingles.
 
-    Keys are listed once per set and task; a set met again adds none.
+    Texts are dealt to chunks. A chunk sends each of its shingles once to the
+    range of its hash, where the texts that have it are summed up over all
+    chunks; what more than one text has is sent back to the chunks. A very
+    common shingle is thus one number per chunk. Only the leading bits of the
+    hashes are sent; where they are equal, shingles count as one.
     """
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    bits = (chars // RANGE_CHARS).bit_length()
+    short = lambda shingles: shingles >> np.uint64(32 - bits)
+    chunks = F.pmod(F.xxhash64("key", F.length("text")), F.lit(1 + chars // CHUNK_CHARS))
+    dealt = texts.select(chunks.alias("chunk"), "key", "text").groupBy("chunk")
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, parts, listed = WordHashes(), Parts(percent), set()
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                sizes, nodes, keys = [], [], []
-                for text in part["text"]:
-                    shingles, node, found = shingle_set(text, hashes, shingle_words), None, None
-                    if len(shingles):
-                        total = _mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles))
-                        node = int(_mixed(total).view(np.int64)[0])
-                        if node not in listed:
-                            listed.add(node)
-                            found = parts.keys(shingles).view(np.int64)
-                    sizes.append(len(shingles))
-                    nodes.append(node)
-                    keys.append(found)
-                numbers = pd.array(nodes, dtype="Int64")
-                yield pd.DataFrame({"key": part["key"].array, "n_shingles": sizes, "node": numbers, "parts": keys})
-
-    return docs.mapInPandas(describe, "key long, n_shingles long, node long, parts array<long>")
+    def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        hashes = WordHashes()
+        sets = [short(shingle_set(text, hashes, shingle_words)) for text in group["text"]]
+        values, n_texts = np.unique(np.concatenate(sets), return_counts=True)
+        ranges, starts = np.unique(values >> np.uint64(32), return_index=True)
+        parts = zip(np.split(values.astype(np.uint32), starts[1:]), np.split(n_texts.astype(np.uint32), starts[1:]))
+        rows = [(key[0], int(r), v.tobytes(), n.tobytes()) for r, (v, n) in zip(ranges, parts)]
+        return pd.DataFrame(rows, columns=["chunk", "range", "shingles", "n_texts"])
+
+    def repeated(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        values = np.frombuffer(b"".join(group["shingles"]), np.uint32)
+        counts = np.frombuffer(b"".join(group["n_texts"]), np.uint32)
+        distinct, place = np.unique(values, return_inverse=True)
+        totals = np.bincount(place, counts, len(distinct)).astype(np.int64)[place]
+        ends = np.cumsum([len(v) // 4 for v in group["shingles"]])[:-1]
+        rows = []
+        for chunk, part, total in zip(group["chunk"], np.split(values, ends), np.split(totals, ends)):
+            full = part[total > 1].astype(np.uint64) | np.uint64(key[0] << 32)
+            rows.append((chunk, full.tobytes(), total[total > 1].tobytes()))
+        return pd.DataFrame(rows, columns=["chunk", "shingles", "n_texts"])
+
+    def describe(_: tuple, group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        values = np.frombuffer(b"".join(known["shingles"]), np.uint64)
+        order = np.argsort(values)
+        values, totals = values[order], np.frombuffer(b"".join(known["n_texts"]), np.int64)[order]
+        hashes, listed, sizes, nodes, firsts = WordHashes(), set(), [], [], []
+        for text in group["text"]:
+            shingles, found = shingle_set(text, hashes, shingle_words), None
+            node = node_of(shingles)
+            if node is not None and node not in listed:
+                listed.add(node)
+                n_texts = np.ones(len(shingles), np.int64)
+                if len(values):
+                    at = np.minimum(np.searchsorted(values, short(shingles)), len(values) - 1)
+                    n_texts = np.where(values[at] == short(shingles), totals[at], 1)
+                found = first_shingles(shingles, n_texts, percent).view(np.int64)
+            sizes.append(len(shingles))
+            nodes.append(node)
+            firsts.append(found)
+        numbers = pd.array(nodes, dtype="Int64")
+        return pd.DataFrame({"key": group["key"].array, "n_shingles": sizes, "node": numbers, "firsts": firsts})
+
+    counts = dealt.applyInPandas(count, "chunk long, range long, shingles binary, n_texts binary")
+    known = counts.groupBy("range").applyInPandas(repeated, "chunk long, shingles binary, n_texts binary")
+    return dealt.cogroup(known.groupBy("chunk")).applyInPandas(
+        describe, "key long, n_shingles long, node long, firsts array<long>"
+    )
 
 
 def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
@@ -275,8 +306,10 @@ def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                sets = [shingle_set(text, hashes, shingle_words).tobytes() for text in part["text"]]
-                yield part.drop(columns="text").assign(shingles=sets)
+                sets = [shingle_set(text, hashes, shingle_words) for text in part["text"]]
+                # A key that is repeated also brings texts of other nodes.
+                own = [node_of(s) == node for s, node in zip(sets, part["node"])]
+                yield part.drop(columns="text").assign(shingles=[s.tobytes() for s in sets])[own]
 
     def join(_, group: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
@@ -320,10 +353,11 @@ def near_duplicates(
     )
     nodes = materialize(spark, nodes, "shingle-nodes")
 
-    parts = described.where("parts is not null").select(F.explode("parts").alias("part"), "node")
-    lowest = parts.groupBy("part").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
-    lowest = materialize(spark, lowest.select("part", "a"), "shared-parts")
-    clusters = materialize(spark, connected(parts.join(lowest, "part").select("a", F.col("node").alias("b"))), "clusters")
+    firsts = described.where("firsts is not null").select(F.explode("firsts").alias("shingle"), "node")
+    lowest = firsts.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
+    lowest = materialize(spark, lowest.select("shingle", "a"), "shared-shingles")
+    clusters = connected(firsts.join(lowest, "shingle").select("a", F.col("node").alias("b")))
+    clusters = materialize(spark, clusters, "clusters")
 
     # Large clusters are cut into blocks; small ones share a block, as sets of
     # different clusters cannot be linked and leave the tree early.
