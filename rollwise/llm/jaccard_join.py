@@ -237,6 +237,9 @@ def connected(edges: DataFrame) -> DataFrame:
 def _described(texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Per text: number of shingles, hash of the set, and its first shingles.
 
+    The text comes along where it may have a link: with its smallest key in the
+    chunk, if some of its first shingles are in other texts.
+
     Texts are dealt to chunks. A chunk sends each of its shingles once to the
     range of its hash, where the texts that have it are summed up over all
     chunks; what more than one text has is sent back to the chunks. A very
@@ -262,19 +265,19 @@ def _described(texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
         values = np.frombuffer(b"".join(group["shingles"]), np.uint32)
         counts = np.frombuffer(b"".join(group["n_texts"]), np.uint32)
         distinct, place = np.unique(values, return_inverse=True)
-        totals = np.bincount(place, counts, len(distinct)).astype(np.int64)[place]
+        totals = np.bincount(place, counts, len(distinct)).clip(max=2**32 - 1).astype(np.uint32)[place]
         ends = np.cumsum([len(v) // 4 for v in group["shingles"]])[:-1]
         rows = []
         for chunk, part, total in zip(group["chunk"], np.split(values, ends), np.split(totals, ends)):
-            full = part[total > 1].astype(np.uint64) | np.uint64(key[0] << 32)
-            rows.append((chunk, full.tobytes(), total[total > 1].tobytes()))
-        return pd.DataFrame(rows, columns=["chunk", "shingles", "n_texts"])
+            rows.append((chunk, key[0], part[total > 1].tobytes(), total[total > 1].tobytes()))
+        return pd.DataFrame(rows, columns=["chunk", "range", "shingles", "n_texts"])
 
     def describe(_: tuple, group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        values = np.frombuffer(b"".join(known["shingles"]), np.uint64)
-        order = np.argsort(values)
-        values, totals = values[order], np.frombuffer(b"".join(known["n_texts"]), np.int64)[order]
-        hashes, listed, sizes, nodes, firsts = WordHashes(), set(), [], [], []
+        known, group = known.sort_values("range"), group.sort_values("key")
+        ranges = np.repeat(known["range"].to_numpy(np.uint64), [len(v) // 4 for v in known["shingles"]])
+        values = np.frombuffer(b"".join(known["shingles"]), np.uint32) | (ranges << np.uint64(32))
+        totals = np.frombuffer(b"".join(known["n_texts"]), np.uint32).astype(np.int64)
+        hashes, listed, sizes, nodes, firsts, kept = WordHashes(), set(), [], [], [], []
         for text in group["text"]:
             shingles, found = shingle_set(text, hashes, shingle_words), None
             node = node_of(shingles)
@@ -288,13 +291,15 @@ def _described(texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
             sizes.append(len(shingles))
             nodes.append(node)
             firsts.append(found)
+            kept.append(text if found is not None and len(found) else None)
         numbers = pd.array(nodes, dtype="Int64")
-        return pd.DataFrame({"key": group["key"].array, "n_shingles": sizes, "node": numbers, "firsts": firsts})
+        columns = {"key": group["key"].array, "n_shingles": sizes, "node": numbers, "firsts": firsts, "text": kept}
+        return pd.DataFrame(columns)
 
     counts = dealt.applyInPandas(count, "chunk long, range long, shingles binary, n_texts binary")
-    known = counts.groupBy("range").applyInPandas(repeated, "chunk long, shingles binary, n_texts binary")
+    known = counts.groupBy("range").applyInPandas(repeated, "chunk long, range long, shingles binary, n_texts binary")
     return dealt.cogroup(known.groupBy("chunk")).applyInPandas(
-        describe, "key long, n_shingles long, node long, firsts array<long>"
+        describe, "key long, n_shingles long, node long, firsts array<long>, text string"
     )
 
 
@@ -306,10 +311,8 @@ def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                sets = [shingle_set(text, hashes, shingle_words) for text in part["text"]]
-                # A key that is repeated also brings texts of other nodes.
-                own = [node_of(s) == node for s, node in zip(sets, part["node"])]
-                yield part.drop(columns="text").assign(shingles=[s.tobytes() for s in sets])[own]
+                sets = [shingle_set(text, hashes, shingle_words).tobytes() for text in part["text"]]
+                yield part.drop(columns="text").assign(shingles=sets)
 
     def join(_, group: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
@@ -374,7 +377,8 @@ def near_duplicates(
         "node",
         F.col("first_key").alias("key"),
     )
-    links = materialize(spark, _links(placed.join(texts, "key").drop("key"), percent, shingle_words), "links")
+    linkable = described.where("text is not null").select("node", "key", "text")
+    links = materialize(spark, _links(placed.join(linkable, ["node", "key"]).select("cluster", "block", "blocks", "node", "text"), percent, shingle_words), "links")
 
     groups = connected(links).join(nodes, "node")
     names = materialize(spark, groups.groupBy("component").agg(F.min("first_key").alias("name")), "group-names")
