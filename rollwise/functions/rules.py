@@ -37,7 +37,7 @@ NUMBER_TEXT = (
     r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*$"
 )
 # A plain signed integer: digits with an optional sign, nothing else.
-PLAIN_INT_TEXT = r"^[+-]?[0-9]+$"
+PLAIN_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 UNDEFINED = "undefined"
 DEFAULT_PERIODS = (60,)

@@ -26,7 +26,7 @@ def word_tokens(line: Column) -> Column:
 
 
 def whitespace_tokens(line: Column) -> Column:
-    stripped = F.regexp_replace(line, f"{WHITESPACE}+$", "")
+    stripped = F.regexp_replace(line, f"{WHITESPACE}+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -36,7 +36,7 @@ def whitespace_tokens(line: Column) -> Column:
 
 def timed_line_pieces(line: Column) -> Column:
     lowered = F.lower(line)
-    trimmed = F.regexp_replace(lowered, f"{NON_WORD_RUN}$", "")
+    trimmed = F.regexp_replace(lowered, f"{NON_WORD_RUN}\\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, NON_WORD_RUN, -1))
 
 

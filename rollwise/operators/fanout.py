@@ -11,7 +11,7 @@ rule side is small and its size is checked before it is shipped to tasks:
 * A larger static rule set (up to ``MAX_INLINE_RULES``) is inlined as one
   constant array evaluated with higher-order functions.
 * Versioned rules are grouped into one array per version and listed under
-  every hour bucket the version spans. Logs meet their version with an
+  every hour bucket the version spans (see :mod:`rollwise.operators.asof`). Logs meet their version with an
   equi-join on the hour bucket plus the validity interval -- a broadcast
   hash join when the bucket table is within ``MAX_BROADCAST_ROWS`` rows,
   otherwise a shuffle join whose log side is salted so that a busy hour is
@@ -29,13 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.functions import rules as R
+from rollwise.operators import asof
 
 MAX_COMPILED_RULES = 300
 MAX_INLINE_RULES = 5_000
 # Broadcast bound of the version table, in (bucket, rule) entries.
 MAX_BROADCAST_ROWS = 200_000
 SALT_BUCKETS = 32
-BUCKET_SECONDS = 3600
 
 FILTERS_TYPE = "array<struct<name:string,operation:string,value:string,num:double>>"
 RULE_FIELDS = ("rule_id", "groupby", "filters", "periods")
@@ -179,16 +179,8 @@ def candidate_pairs_versioned(logs: DataFrame, versions: DataFrame, mode: str =
     per_version = prepared.groupBy("version_from", "valid_to").agg(
         F.collect_list(F.struct(*RULE_FIELDS, "version_from")).alias("_rules")
     )
-    width = F.lit(BUCKET_SECONDS * 1_000_000)
-    # The open end of the last version reaches the latest log: one scalar.
-    latest = logs.agg(F.max("date_time")).first()[0]
-    end = F.coalesce(F.col("valid_to"), F.lit(latest).cast("timestamp"))
-    first_bucket = F.floor(F.unix_micros("version_from") / width)
-    listed = per_version.withColumn(
-        "_bucket",
-        F.explode(F.sequence(first_bucket, F.greatest(first_bucket, F.floor(F.unix_micros(end) / width)))),
-    ).select("_bucket", F.col("version_from").alias("_vf"), F.col("valid_to").alias("_vt"), "_rules")
-    keyed = logs.withColumn("_bucket", F.floor(F.unix_micros("date_time") / width))
+    renamed = per_version.select(F.col("version_from").alias("_vf"), F.col("valid_to").alias("_vt"), "_rules")
+    keyed, listed = asof.by_hour(logs, "date_time", renamed, "_vf", "_vt")
     in_force = (F.col("_vf") <= F.col("date_time")) & (F.col("_vt").isNull() | (F.col("date_time") < F.col("_vt")))
     entries = listed.agg(F.sum(F.size("_rules"))).first()[0] or 0
     if entries <= MAX_BROADCAST_ROWS:

@@ -72,7 +72,7 @@ def _asc(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where null equals null (a null key is a group too)."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
@@ -157,7 +157,7 @@ def position_in_key(
     offsets = sizes.select(*key_cols, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*key_cols, "_chunk").orderBy(*_asc(order_cols))
     return (
-        _join_null_safe(chunked, offsets, [*key_cols, "_chunk"])
+        join_null_safe(chunked, offsets, [*key_cols, "_chunk"])
         .withColumn(out_col, (F.row_number().over(within) - 1 + F.col("_offset")).cast("bigint"))
         .drop("_chunk", "_offset")
     )
@@ -184,7 +184,7 @@ def running_count_before(
         Window.partitionBy(*key_cols, "_chunk").orderBy(*_asc(order_cols)).rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        _join_null_safe(chunked, offsets, [*key_cols, "_chunk"])
+        join_null_safe(chunked, offsets, [*key_cols, "_chunk"])
         .withColumn(out_col, (F.coalesce(F.sum("_flag").over(within), F.lit(0)) + F.col("_offset")).cast("bigint"))
         .drop("_chunk", "_offset", "_flag")
     )

@@ -52,9 +52,13 @@ def write_routes(recs: DataFrame, out: str) -> None:
     route(recs).write.mode("overwrite").partitionBy("route").parquet(out)
 
 
+def read_routes(spark: SparkSession, out: str) -> DataFrame:
+    """Written records with their route; none if no record had one."""
+    return spark.read.schema("arrival_seq long, route string").parquet(out)
+
+
 def split_select(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route records into one output folder per route and return what was written."""
     out = f"{new_work_dir(spark, 'split_select')}/routes"
     write_routes(records(spark, base_dir), out)
-    written = spark.read.parquet(out)
-    return written.select("arrival_seq", F.col("route").cast("string").alias("route"))
+    return read_routes(spark, out)

@@ -79,7 +79,7 @@ def marker_segments_of(
     markers = counted.where(F.col("_marker")).select(*key_cols, "_seg", F.struct(*order_cols).alias("marker_order"))
     values = counted.where(~F.col("_marker"))
     # Only segments that a marker closes are gathered; the open tail is filtered out first.
-    closed = values.join(markers, [*key_cols, "_seg"], "inner")
+    closed = ordered.join_null_safe(values, markers, [*key_cols, "_seg"])
     segments = closed.groupBy(*key_cols, "_seg", "marker_order").agg(
         F.sort_array(F.collect_list(F.struct(F.struct(*order_cols).alias("o"), F.col(value).cast("string").alias("v")))).alias(
             "_items"

@@ -9,4 +9,4 @@ segs AS (
     SELECT user_id, seg, string_agg(event_type || ' ', '' ORDER BY event_id) AS text, count(*)::BIGINT AS count
     FROM c WHERE NOT m GROUP BY ALL
 )
-SELECT user_id, marker_event_id, text, count FROM markers JOIN segs USING (user_id, seg)
+SELECT m.user_id, marker_event_id, text, count FROM markers m JOIN segs s ON m.user_id IS NOT DISTINCT FROM s.user_id AND m.seg = s.seg

@@ -58,8 +58,7 @@ def split_select_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ingest.copy_stream(
         spark, table_path(base_dir, "biz_records"), f"{work}/routes", f"{work}/checkpoint", routed, ["route"]
     )
-    out = spark.read.parquet(f"{work}/routes")
-    return out.select("arrival_seq", F.col("route").cast("string").alias("route"))
+    return business.read_routes(spark, f"{work}/routes")
 
 
 def log_ingest_to_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,15 +26,15 @@ WINDOW_SECONDS = 10
 REASON_PIECES = "too_few_pieces"
 REASON_TIME = "bad_time"
 
-# Epoch milliseconds that a timestamp column can hold (years 0001 to 9999).
-MIN_MS, MAX_MS = -62135596800000, 253402300799999
+# Epoch milliseconds that fit a timestamp, which counts microseconds in 64 bits.
+MAX_MS = (2**63 - 1) // 1000
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:
     """Add ``uid, ts_ms, ts, data`` and ``reason`` (null when the line parses)."""
     pieces = X.timed_line_pieces(F.col("line"))
     ms = X.epoch_millis_text(F.get(pieces, 1))
-    in_range = ms.between(MIN_MS, MAX_MS)
+    in_range = ms.between(-MAX_MS, MAX_MS)
     reason = F.when(F.size(pieces) < 3, F.lit(REASON_PIECES)).when(~F.coalesce(in_range, F.lit(False)), F.lit(REASON_TIME))
     return raw.select(
         "*",

@@ -124,6 +124,8 @@ def keyed_state_stream(
 ) -> None:
     """Run a per-key stateful handler over ``seq, key, value`` rows into a Parquet table."""
     stream = read_path_stream(spark, source, max_files_per_trigger).select("seq", "key", "value")
+    # Nulls take no part; in pandas they would also turn the numbers into floats.
+    stream = stream.where(F.col("value").isNotNull())
     result = stream.groupBy("key").applyInPandasWithState(
         handler, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
