@@ -77,7 +77,8 @@ def _open(path: str, mode: str):
     from pyarrow import fs
 
     store, name = fs.FileSystem.from_uri(path)
-    return store.open_input_file(name) if mode == "r" else store.open_output_stream(name)
+    # Members are compressed already; by its name the file would be compressed again.
+    return store.open_input_file(name) if mode == "r" else store.open_output_stream(name, compression=None)
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int = 0) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import random
 from collections import Counter
@@ -165,6 +166,8 @@ def test_archives_return_all_pages(spark):
     }
     assert got["<urn:page:3>"]["refers_to"] == "<urn:page:1>" and got["<urn:page:3>"]["payload_bytes"] == 9 - 1
     assert bytes(got["<urn:page:9>"]["payload"]) == b"x" * 300_000
+    with open(files.first()["path"].removeprefix("file:"), "rb") as file:
+        assert gzip.decompress(file.read()).startswith(b"WARC/1.1")
 
 
 @pytest.mark.parametrize("plain", [False, True])
