@@ -164,7 +164,7 @@ def test_archives_return_all_pages(spark):
     assert {k: r["record_type"] for k, r in got.items()} == {
         f"<urn:page:{i}>": t for i, t in {1: "response", 2: "response", 3: "revisit", 7: "revisit", 9: "response"}.items()
     }
-    assert got["<urn:page:3>"]["refers_to"] == "<urn:page:1>" and got["<urn:page:3>"]["payload_bytes"] == 9 - 1
+    assert got["<urn:page:3>"]["refers_to"] == "<urn:page:1>" and got["<urn:page:3>"]["payload_bytes"] == len("<p>é</p>".encode())
     assert bytes(got["<urn:page:9>"]["payload"]) == b"x" * 300_000
     with open(files.first()["path"].removeprefix("file:"), "rb") as file:
         assert gzip.decompress(file.read()).startswith(b"WARC/1.1")
