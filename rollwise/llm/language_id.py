@@ -117,7 +117,7 @@ def build_trees(counts: pd.DataFrame) -> ContextTrees:
     escapes = [np.zeros((0, len(languages)))] * DEPTH
     # Below the empty context, all bytes are equally likely.
     grams[0], costs[0] = np.zeros(1, np.int64), np.full((1, len(languages)), 8.0)
-    column = counts["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy()
+    column = counts["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy(np.int64)
     for length in range(1, DEPTH + 1):
         suffix = counts["gram"].to_numpy() & ((1 << (8 * length)) - 1)
         grams[length], row = np.unique(suffix, return_inverse=True)

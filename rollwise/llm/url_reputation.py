@@ -81,12 +81,17 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     for level in (["suffix"], ["suffix", "domain"], ["suffix", "domain", "host"]):
         groups = hosts.groupBy(*level).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
         overall = ((good or 0) + 1) / ((n or 0) + 2)
-        groups = groups.withColumn("prior", F.lit(overall)) if parents is None else groups.join(parents, key)
+        if parents is None:
+            groups = groups.withColumns({"prior": F.lit(overall), "prior_deviation": F.lit(0.0)})
+        else:
+            groups = groups.join(parents, key)
         groups = materialize(spark, groups, "reputation")
         weight = _prior_weight(groups)
         mean = (F.col("good") + weight * F.col("prior")) / (F.col("n") + weight)
-        parents, key = groups.select(*level, mean.alias("prior")), level
-        deviation = F.sqrt(mean * (1 - mean) / (F.col("n") + weight + 1))
+        # What is borrowed from the parent is as uncertain as the parent's share.
+        borrowed = weight / (F.col("n") + weight) * F.col("prior_deviation")
+        deviation = F.sqrt(mean * (1 - mean) / (F.col("n") + weight + 1) + borrowed * borrowed)
+        parents, key = groups.select(*level, mean.alias("prior"), deviation.alias("prior_deviation")), level
     return groups.select("host", mean.alias("mean"), deviation.alias("deviation"))
 
 
