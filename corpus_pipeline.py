@@ -2,8 +2,8 @@
 
 Every stage takes (spark, docs, base_dir) and returns a DataFrame; its result
 is written as Parquet and read again as the next stage's ``docs``. All stages
-but the last return the columns of ``documents``. ``base_dir`` holds the table
-of labels that the first two stages learn from.
+but the last return the columns of ``documents``. ``base_dir`` holds the tables
+that the first two stages learn from.
 """
 
 from __future__ import annotations
@@ -24,8 +24,13 @@ def drop_rejected_documents(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier takes for good."""
-    measured = quality_classifier.with_statistics(docs.select("doc_id", "text")).drop("text")
+    """Keep the documents that the quality classifier takes for good.
+
+    It learns from the whole ``documents`` table: most labelled bad texts are
+    among those that earlier stages dropped.
+    """
+    known = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
+    measured = quality_classifier.with_statistics(known).drop("text")
     labels = spark.read.parquet(table_path(base_dir, "labels"))
     model = queries.fitted_classifier(spark, materialize(spark, measured, "text-statistics"), labels)
     scored = quality_classifier.with_score(quality_classifier.with_statistics(docs, result="_statistics"), model, "_statistics", "_score")
