@@ -1,10 +1,11 @@
 """Quality rules for documents, in built-in Spark functions only.
 
 Every document is measured (words, symbols, repeated lines, repeated word
-windows) and scored against two multinomials over hashed n-grams: one of
-a trusted target set and one of the raw corpus. The score is the mean log
-ratio per n-gram, so it does not depend on the length, and a fixed threshold
-decides.
+windows) and scored against multinomials over hashed n-grams of words and of
+characters: those of a trusted target set and those of the raw corpus. The score
+is the mean log ratio per n-gram, so it does not depend on the length, and a
+fixed threshold decides. Words and characters have half a say each, though a
+text has several times more n-grams of characters.
 
 Defined results for odd input: a null or blank text has no words, fails the
 word-count rule and scores 0; rows repeat as often as they occur; an empty
@@ -24,7 +25,7 @@ BLANKS = r"[\x20\x09-\x0D]+"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
-# Number of hash buckets of the two multinomials; bounds the model's size.
+# Number of hash buckets for each kind of n-gram; bounds the model's size.
 BUCKETS = 8192
 # Weight, in n-grams, of the prior belief that target and corpus agree.
 PRIOR_COUNT = 20
@@ -90,38 +91,58 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def ngram_buckets(words: Column, buckets: int = BUCKETS) -> Column:
-    """Hash bucket of every word, and of the character trigram that ends it.
+def _buckets(items: str, n: int, buckets: int) -> Column:
+    """Hash bucket of every run of ``n`` neighbours in an array column."""
+    starts = F.slice(items, 1, F.greatest(F.size(items) - (n - 1), F.lit(0)))
+    run = lambda item, i: F.xxhash64(item, *(F.get(items, i + k) for k in range(1, n)))
+    return F.transform(starts, lambda item, i: F.pmod(run(item, i), F.lit(buckets)).cast("int"))
 
-    Whole words tell topics and languages apart; the endings also cover words
-    that occur once, so odd decorations and encodings show in every document.
+
+def with_ngrams(docs: DataFrame, text: str = "text", buckets: int = BUCKETS) -> DataFrame:
+    """Add the hash buckets of a text's n-grams, from a column ``_words``.
+
+    ``_word_ngrams`` has every word and every pair of neighbours, which tell
+    topics, languages and the order of words apart. ``_char_ngrams`` has every
+    three characters of the whole text; they also cover words that occur once.
     """
-    bucket = lambda value: F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
-    return F.concat(F.transform(words, bucket), F.transform(words, lambda word: bucket(F.substring(word, -3, 3))))
+    # Stored as a column, as the text must not be split anew for every n-gram.
+    df = docs.withColumn("_chars", F.split(F.coalesce(F.col(text), F.lit("")), ""))
+    ngrams = {
+        "_word_ngrams": F.concat(_buckets("_words", 1, buckets), _buckets("_words", 2, buckets)),
+        "_char_ngrams": _buckets("_chars", 3, buckets),
+    }
+    return df.withColumns(ngrams).drop("_chars")
 
 
 def fit_log_ratios(raw: DataFrame, trusted: Column, text: str = "text", buckets: int = BUCKETS) -> list[float]:
     """Log ratio of every hash bucket: trusted share over corpus share.
 
+    The buckets of words come first, then as many of characters.
+
     ``raw`` is the whole corpus, ``trusted`` a condition that marks its target
     documents. All n-grams of all documents are counted on the executors; the
     driver receives one row per bucket. A bucket's count in the target is set
     against the count expected from the corpus, both raised by ``PRIOR_COUNT``,
     so buckets with little evidence stay near 0. With no trusted text all are 0.
     """
+    texts = raw.select(F.col(text).alias("text"), words_of(F.col(text)).alias("_words"), trusted.alias("trusted"))
+    both = F.array(F.col("_word_ngrams"), F.col("_char_ngrams"))
     counts = (
-        raw.select(F.explode(ngram_buckets(words_of(F.col(text)), buckets)).alias("bucket"), trusted.alias("trusted"))
-        .groupBy("bucket")
+        with_ngrams(texts, buckets=buckets)
+        .select("trusted", F.posexplode(both).alias("kind", "ngrams"))
+        .select("trusted", "kind", F.explode("ngrams").alias("bucket"))
+        .groupBy("kind", "bucket")
         .agg(F.count("*").alias("n"), F.count_if("trusted").alias("n_trusted"))
         .collect()
     )
-    n_all, n_trusted = sum(r["n"] for r in counts), sum(r["n_trusted"] for r in counts)
-    ratios = [0.0] * buckets
-    if n_trusted:
-        for row in counts:
+    ratios = [0.0] * (2 * buckets)
+    for kind in (0, 1):
+        rows = [r for r in counts if r["kind"] == kind]
+        n_all, n_trusted = sum(r["n"] for r in rows), sum(r["n_trusted"] for r in rows)
+        for row in rows if n_trusted else []:
             expected = n_trusted * row["n"] / n_all
             ratio = (row["n_trusted"] + PRIOR_COUNT) / (expected + PRIOR_COUNT)
-            ratios[row["bucket"]] = round(math.log(ratio), 3)
+            ratios[kind * buckets + row["bucket"]] = round(math.log(ratio), 3)
     return ratios
 
 
@@ -129,18 +150,24 @@ def judge(
     docs: DataFrame, log_ratios: list[float], text: str = "text", min_log_ratio: float = MIN_LOG_RATIO
 ) -> DataFrame:
     """Add the measures, ``log_ratio``, ``base_failed`` and ``kept`` to every document."""
-    # A constant array, folded once by the optimizer; one row per bucket is known to fit.
-    table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<double>")
-    df = with_measures(docs, text).withColumn("_buckets", ngram_buckets(F.col("_words"), len(log_ratios)))
-    total = F.aggregate("_buckets", F.lit(0.0), lambda acc, bucket: acc + F.get(table, bucket))
+    buckets = len(log_ratios) // 2
+
+    def mean_ratio(ngrams: str, ratios: list[float]) -> Column:
+        # A constant array, folded once by the optimizer; one row per bucket is known to fit.
+        table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
+        total = F.aggregate(ngrams, F.lit(0.0), lambda acc, bucket: acc + F.get(table, bucket))
+        return total / F.greatest(F.size(ngrams), F.lit(1))
+
+    df = with_ngrams(with_measures(docs, text), text, buckets)
+    of_words, of_chars = mean_ratio("_word_ngrams", log_ratios[:buckets]), mean_ratio("_char_ngrams", log_ratios[buckets:])
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     return (
-        df.withColumn("log_ratio", total / F.greatest(F.size("_buckets"), F.lit(1)))
+        df.withColumn("log_ratio", (of_words + of_chars) / 2)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
-        .drop("_words", "_buckets")
+        .drop("_words", "_word_ngrams", "_char_ngrams")
     )
 
 
