@@ -2,7 +2,8 @@
 
 Reputation is the share of a host's pages with a good outcome. Hosts with few
 pages borrow from their registered domain, domains from their suffix, and
-suffixes from all pages: at each level a beta prior around the parent's share is
+suffixes from all pages. Suffixes are those of the public suffix list, and all IP
+addresses count as hosts of one empty suffix. At each level a beta prior around the parent's share is
 updated with the own pages. How much a level trusts its parent is estimated
 from how far its members lie apart. A host is blocked if even the upper bound of
 its share is too low.
@@ -15,21 +16,55 @@ pages; an empty table gives an empty result; extra columns are kept.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import re
+from collections.abc import Iterator, Sequence, Set
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwise.session import materialize
+from rollwise.session import materialize, ship_package
 
 # Standard errors between the mean of a share and its bound.
 BOUND_ERRORS = 2.0
 MIN_GOOD_SHARE = 0.5
-# Suffixes of two labels under which domains are registered; extend as needed.
-DOUBLE_SUFFIXES = ("co.uk", "com.au", "co.jp", "com.br")
+# Suffixes under which domains are registered, as published on publicsuffix.org.
+SUFFIX_FILE = os.path.join(os.path.dirname(os.path.abspath(__file__)), "public_suffix_list.dat")
 
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# The name or address in a host, between user and port.
+NAME = re.compile(r"(?s)(?:.*@)?(\[.*\]|[^:]*)")
+ADDRESS = re.compile(r"\[.*\]|[0-9]+(?:\.[0-9]+){3}", re.DOTALL)
+
+
+def suffix_rules(path: str = SUFFIX_FILE) -> frozenset[str]:
+    """The rules of a public suffix list, with names in both of their spellings."""
+    with open(path, encoding="utf-8") as file:
+        rules = {line.split()[0] for line in file if line.strip() and not line.startswith("//")}
+    encoded = lambda label: label if label.isascii() else "xn--" + label.encode("punycode").decode()
+    return frozenset(rules | {".".join(map(encoded, rule.split("."))) for rule in rules})
+
+
+def registered_domain(host: str, rules: Set[str], depth: int) -> tuple[str, str]:
+    """Public suffix and registered domain of a host.
+
+    ``depth`` is the number of labels in the longest rule. A suffix without a
+    rule has one label; an address is its own domain, without a suffix.
+    """
+    name = NAME.match(host)[1].rstrip(".")
+    if ADDRESS.fullmatch(name):
+        return "", name
+    labels = name.split(".")
+    for n in range(min(depth, len(labels)), 0, -1):
+        suffix = ".".join(labels[-n:])
+        if "!" + suffix in rules:
+            n -= 1
+            break
+        if suffix in rules or "*." + suffix.partition(".")[2] in rules:
+            break
+    return ".".join(labels[-n:]), ".".join(labels[-n - 1 :])
 
 
 def with_url_parts(pages: DataFrame, url: str = "url") -> DataFrame:
@@ -63,18 +98,21 @@ def _prior_weight(groups: DataFrame) -> Column:
     return groups.agg((1 - correlation) / correlation).first()[0] or 1.0
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffix_file: str = SUFFIX_FILE) -> DataFrame:
     """(host, mean, deviation) of the good share, from rows (host, good)."""
     spark = outcomes.sparkSession
-    labels = F.split("host", r"\.")
-    suffix = F.when(F.substring_index("host", ".", -2).isin(*DOUBLE_SUFFIXES), 2).otherwise(1)
+    ship_package(spark)
+    rules = suffix_rules(suffix_file)
+    depth = max((rule.count(".") + 1 for rule in rules), default=1)
+
+    def places(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for hosts in batches:
+            found = [registered_domain(host or "", rules, depth) for host in hosts]
+            yield pd.DataFrame(found, columns=["suffix", "domain"])
+
     hosts = outcomes.groupBy("host").agg(F.count("*").alias("n"), F.count_if("good").alias("good"))
-    hosts = hosts.withColumns(
-        {
-            "suffix": F.array_join(F.slice(F.reverse(labels), 1, suffix), "."),
-            "domain": F.array_join(F.slice(F.reverse(labels), 1, suffix + 1), "."),
-        }
-    )
+    place = F.pandas_udf(places, "suffix string, domain string")
+    hosts = hosts.withColumn("place", place("host")).select("host", "n", "good", "place.*")
     hosts = materialize(spark, hosts, "hosts")
     n, good = hosts.agg(F.sum("n"), F.sum("good")).first()
     parents, key = None, None
@@ -95,13 +133,15 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return groups.select("host", mean.alias("mean"), deviation.alias("deviation"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, block: Sequence[str], allow: Sequence[str]) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, outcomes: DataFrame, block: Sequence[str], allow: Sequence[str], suffix_file: str = SUFFIX_FILE
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``good_share_bound`` and ``verdict``.
 
     ``outcomes`` has a host and whether a page of it was good. Of the rules in
     ``block`` and ``allow``, the longest that fits decides.
     """
-    reputation = materialize(pages.sparkSession, host_reputation(outcomes), "host-reputation")
+    reputation = materialize(pages.sparkSession, host_reputation(outcomes, suffix_file), "host-reputation")
     bound = (F.col("mean") + BOUND_ERRORS * F.col("deviation")).alias("good_share_bound")
     judged = with_url_parts(pages).join(reputation.select("host", bound), "host", "left")
     judged = judged.withColumn("rule", matching_rule([*block, *allow]))

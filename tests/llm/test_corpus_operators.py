@@ -154,6 +154,30 @@ def test_url_rules_and_reputation(spark):
     assert verdicts == {"good.org": "allow", "bad.org": "block", "new.org": "allow"}
 
 
+def test_hosts_borrow_from_their_registered_domain_only(spark):
+    rules = url_reputation.suffix_rules()
+    depth = max(rule.count(".") + 1 for rule in rules)
+    domains = {
+        "a.b.gov.uk": ("gov.uk", "b.gov.uk"),
+        "user@a.b.co.nz:8080": ("co.nz", "b.co.nz"),
+        "x.y.foo.ck.": ("foo.ck", "y.foo.ck"),
+        "a.www.ck": ("ck", "www.ck"),
+        "a.b.unlisted": ("unlisted", "b.unlisted"),
+        "a.b.xn--fiqs8s": ("xn--fiqs8s", "b.xn--fiqs8s"),
+        "192.0.2.7:80": ("", "192.0.2.7"),
+        "[2001:db8::1]:80": ("", "[2001:db8::1]"),
+        "com": ("com", "com"),
+        "": ("", ""),
+    }
+    assert {host: url_reputation.registered_domain(host, rules, depth) for host in domains} == domains
+    # One bad site, and many good ones, under one suffix of two labels.
+    rows = [("www.bad.org.uk", False)] * 90 + [(f"good{i}.org.uk", True) for i in range(9) for _ in range(90)]
+    rows += [("new.bad.org.uk:81", True), ("new.good1.org.uk", True)]
+    outcomes = spark.createDataFrame(rows, "host string, good boolean")
+    mean = {r["host"]: r["mean"] for r in url_reputation.host_reputation(outcomes).collect()}
+    assert mean["new.bad.org.uk:81"] < 0.5 < mean["new.good1.org.uk"]
+
+
 def test_archives_return_all_pages(spark):
     # The pages are made up for the test.
     rows = [(3, "http://x/ a", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (7, "u", ""), (9, "u", "x" * 300_000)]
