@@ -38,13 +38,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id.
+    """Keep one document of each group of near duplicates, the first one stored.
 
     Two documents are near duplicates from 80 % equal shingles of five words.
     """
-    groups = jaccard_join.near_duplicates(docs, percent=80, shingle_words=5)
-    others = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(materialize(spark, others, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    # Ids may repeat or be missing. The numbers are stored, so that all steps see the same ones.
+    numbered = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard_join.near_duplicates(numbered, percent=80, shingle_words=5, key="_row")
+    others = groups.where("component_id <> _row").select("_row")
+    return numbered.join(materialize(spark, others, "duplicates"), "_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -22,3 +22,11 @@ def test_classifier_stage_learns_from_documents_dropped_before(spark, scratch):
     docs = documents.where("doc_id % 2 = 1 or doc_id >= 120")
     kept = corpus_pipeline.drop_low_quality(spark, docs, scratch)
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(1, 200, 2))
+
+
+def test_near_duplicates_are_dropped_by_row(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    # Repeated rows, copies without an id, and two texts that share an id.
+    rows = [(1, one), (1, one), (None, two), (None, two), (3, three), (4, four), (4, three), (None, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCUMENTS).coalesce(1), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (None, two), (3, three), (4, four), (None, None)], key=str)
