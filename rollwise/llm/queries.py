@@ -120,9 +120,13 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five vectors with the largest inner product, for every fiftieth vector."""
     rows = _table(spark, base_dir, "embeddings", "vec_id", "embedding")
     vectors = rows.where(vector_search.usable(F.col("embedding"))).select(
-        F.col("vec_id").alias("id"), vector_search.integer_components(F.col("embedding")).alias("vector")
+        F.monotonically_increasing_id().alias("row"),
+        F.col("vec_id").alias("id"),
+        vector_search.integer_components(F.col("embedding")).alias("vector"),
     )
-    return vector_search.top_k(vectors, vectors.where(F.col("id") % 50 == 0), k=5)
+    # Stored, so that vectors and queries have the same row numbers.
+    vectors = materialize(spark, vectors, "numbered-vectors")
+    return vector_search.top_k(vectors, vectors.where(F.col("id") % 50 == 0), k=5, row="row")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ returns at most k results per query, which are merged per query.
 
 Defined results for odd input: vectors that are null, empty or hold a null or
 non-finite component take no part; equal scores are ranked by the smaller id;
-repeated ids are separate candidates; with fewer than k candidates all are
+rows with repeated ids are separate candidates and separate queries; with fewer than k candidates all are
 returned; an empty table gives an empty result; other columns are not returned.
 """
 
@@ -57,7 +57,7 @@ def _numbers(data: bytes, rows: int, components: int) -> np.ndarray:
 
 
 def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """Pack (id, vector) rows into blocks, within the partitions they are in."""
+    """Pack (row, id, vector) rows into blocks, within the partitions they are in."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -66,10 +66,11 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
                 for at in range(0, len(same), rows):
                     part = same.iloc[at : at + rows]
                     exact = np.array(part["vector"].tolist(), np.int64)
-                    row = part["id"].to_numpy(np.int64).tobytes(), exact.shape[1], _small(exact // CELL), _small(exact)
-                    yield pd.DataFrame([row], columns=["ids", "components", "cells", "exact"])
+                    numbers, ids = (part[name].to_numpy(np.int64).tobytes() for name in ("row", "id"))
+                    block = numbers, ids, exact.shape[1], _small(exact // CELL), _small(exact)
+                    yield pd.DataFrame([block], columns=["rows", "ids", "components", "cells", "exact"])
 
-    return vectors.mapInPandas(pack, "ids binary, components int, cells binary, exact binary")
+    return vectors.mapInPandas(pack, "rows binary, ids binary, components int, cells binary, exact binary")
 
 
 def _bounds(cells: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,9 +82,9 @@ def _bounds(cells: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndar
     return middle, np.abs(queries).sum(axis=1) * ((CELL - 1) / 2)
 
 
-def _best(ids, exact, query_id, query, k, middle, half) -> list[tuple[int, int]]:
+def _best(rows, ids, exact, query_row, query, k, middle, half) -> list[tuple[int, int]]:
     """The k best (score, id) of one block for one query, best first."""
-    others = np.flatnonzero(ids != query_id)
+    others = np.flatnonzero(rows != query_row)
     if len(others) > k:
         # The k best lower bounds are a floor for the k-th best score.
         floor = np.partition(middle[others], len(others) - k)[len(others) - k] - half
@@ -99,37 +100,41 @@ def _best(ids, exact, query_id, query, k, middle, half) -> list[tuple[int, int]]
     return [(-score, vec_id) for score, vec_id in best]
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int, row: str = "id") -> DataFrame:
     """The k best vectors for every query: (query_id, rank, vec_id, score).
 
     Both inputs have columns ``id`` (a whole number) and ``vector`` (an array of
-    whole numbers). A query does not find the vector with its own id.
+    whole numbers). ``row`` names the column of whole numbers that tells rows
+    apart, in both inputs alike; it must be another one than ``id`` if ids repeat.
+    A query does not find its own row, and each query row has its own k results.
     """
     spark = vectors.sparkSession
+    vectors, queries = (df.select(F.col(row).alias("row"), "id", "vector") for df in (vectors, queries))
     ship_package(spark)
     stored = materialize(spark, _blocks(vectors, BLOCK_ROWS), "vector-blocks")
     asked = materialize(spark, _blocks(queries, QUERY_ROWS).drop("cells"), "query-blocks")
     # A block of queries is copied once for each block of vectors it meets.
-    asked = asked.toDF("query_ids", "query_components", "queries")
+    asked = asked.toDF("query_rows", "query_ids", "query_components", "queries")
     pairs = stored.crossJoin(asked)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                ids, query_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.query_ids, np.int64)
-                if row.components != row.query_components:
+            for pair in batch.itertuples(index=False):
+                if pair.components != pair.query_components:
                     continue
-                exact, cells = (_numbers(data, len(ids), row.components) for data in (row.exact, row.cells))
-                wanted = _numbers(row.queries, len(query_ids), row.components).astype(np.int64)
+                rows, ids = np.frombuffer(pair.rows, np.int64), np.frombuffer(pair.ids, np.int64)
+                asking = [np.frombuffer(data, np.int64).tolist() for data in (pair.query_rows, pair.query_ids)]
+                exact, cells = (_numbers(data, len(ids), pair.components) for data in (pair.exact, pair.cells))
+                wanted = _numbers(pair.queries, len(asking[0]), pair.components).astype(np.int64)
                 middle, half = _bounds(cells, wanted)
                 found = [
-                    (query_id, vec_id, score)
-                    for i, query_id in enumerate(query_ids.tolist())
-                    for score, vec_id in _best(ids, exact, query_id, wanted[i], k, middle[i], half[i])
+                    (query_row, query_id, vec_id, score)
+                    for i, (query_row, query_id) in enumerate(zip(*asking))
+                    for score, vec_id in _best(rows, ids, exact, query_row, wanted[i], k, middle[i], half[i])
                 ]
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+                yield pd.DataFrame(found, columns=["query_row", "query_id", "vec_id", "score"])
 
-    found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = pairs.mapInPandas(search, "query_row long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

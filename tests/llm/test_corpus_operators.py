@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollwise.llm import jaccard_join, packing, url_reputation, vector_search, warc
+from rollwise.llm import jaccard_join, packing, queries, url_reputation, vector_search, warc
 from rollwise.session import materialize
 
 
@@ -130,6 +130,14 @@ def test_nearest_vectors_equal_a_full_scan(spark):
     assert vector_search.top_k(whole.where("id < 3"), whole.where("id = 0"), 5).count() == 2
 
 
+def test_repeated_query_rows_have_their_own_results(spark, scratch):
+    rows = [(0, [1.0, 0.0])] * 2 + [(i, [1.0 - i / 10, 0.0]) for i in range(1, 7)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{scratch}/embeddings.parquet")
+    got = queries.nearest_vectors(spark, scratch).select("query_id", "rank", "vec_id").collect()
+    # Each of the two equal rows finds the other one first.
+    assert sorted(map(tuple, got)) == sorted([(0, rank + 1, rank) for rank in range(5)] * 2)
+
+
 def test_url_rules_and_reputation(spark):
     urls = [
         ("http://a.example.net/x", "net/", "block"),
