@@ -20,6 +20,7 @@ from rollwise.llm import (
     quality_classifier,
     quality_rules,
     secret_scan,
+    token_alignment,
     url_reputation,
     vector_search,
     warc,
@@ -107,6 +108,21 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    aligned = token_alignment.with_alignment(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    groups = F.col("alignment.groups")
+    digests = aligned.select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        *(f"alignment.{name}" for name in ("n_a", "n_b", "n_groups", "n_links", "pairs", "times")),
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
+    )
+    counted = token_alignment.with_link_counts(materialize(spark, digests, "aligned-tokens"), "row")
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2048 tokens."""
     docs = _table(spark, base_dir, "documents", "doc_id", "text")
