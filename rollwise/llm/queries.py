@@ -20,6 +20,7 @@ from rollwise.llm import (
     quality_classifier,
     quality_rules,
     secret_scan,
+    sharding,
     token_alignment,
     url_reputation,
     vector_search,
@@ -43,6 +44,9 @@ ALLOWED_URLS = ("example.net/en/", "org/fr/")
 # Words of visible text from which a page counts as useful.
 USEFUL_WORDS = 50
 
+# Shards that the documents are dealt to.
+SHARDS = 16
+
 # Probability from which a document counts as good.
 GOOD_SCORE = 0.3
 
@@ -123,6 +127,21 @@ def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shard of every document, and its place there; all shards have about as many bytes."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    keyed = sharding.keyed_texts(docs).withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    return sharding.with_shards(materialize(spark, keyed.drop("text"), "keyed-texts"), SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2048 tokens."""
     docs = _table(spark, base_dir, "documents", "doc_id", "text")
