@@ -7,13 +7,16 @@ same folders resumes where it stopped) and returns its output table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.plans import business, log_metrics, metric_upsert, rule_versions, timed_lines
 from rollwise.session import new_work_dir, ship_package, use_utc
 from rollwise.sources.tables import read_path_stream, table_path
-from rollwise.streaming import ingest, sinks, stateful, watermarked
+from rollwise.streaming import ingest, sinks, stateful, switched, watermarked
 from rollwise.streaming.runner import read_batches, run_available, write_batch
 
 
@@ -169,23 +172,25 @@ def buffered_sink(spark: SparkSession, base_dir: str, threshold: int = 1000) ->
     return spark.read.schema(CHUNK_SCHEMA).option("pathGlobFilter", "*.jsonl").json(f"{work}/sink")
 
 
-def config_gate_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The switch gate as a stream: switch polls and records both read as they arrive.
-
-    Switch polls are appended to a switch table by their own stream; each
-    micro-batch of records is gated against the switch table as it stands.
-    Polls must be published no later than the records they govern.
-    """
+def run_switch_job(spark: SparkSession, base_dir: str, work: str, routes: Sequence[str] = business.ROUTES) -> None:
+    """Gate and route what has arrived of records and switch polls; goes on where it stopped in ``work``."""
     use_utc(spark)
-    work = new_work_dir(spark, "config_gate_stream")
-    switch_table = f"{work}/switch"
-    ingest.copy_stream(spark, table_path(base_dir, "gate_configs"), switch_table, f"{work}/switch_checkpoint")
-    passed_root = f"{work}/passed"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        configs = spark.read.parquet(switch_table).select("poll_id", "fetched_at", "config")
-        write_batch(business.gate(batch, configs), passed_root, batch_id)
-
-    stream = read_path_stream(spark, table_path(base_dir, "biz_records")).select(*business.RECORD_COLUMNS)
-    run_available(stream.writeStream.foreachBatch(handle), f"{work}/checkpoint")
-    return read_batches(spark, passed_root).drop("batch_id")
+    records, polls = (read_path_stream(spark, table_path(base_dir, name)) for name in ("biz_records", "gate_configs"))
+    switched.gate_and_route(spark, records, polls, f"{work}/out", f"{work}/checkpoint", routes)
+
+
+def config_gate_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """The switch gate as a stream: records pass by the poll in force at their time, however late it arrives."""
+    work = work or new_work_dir(spark, "config_gate_stream")
+    run_switch_job(spark, base_dir, work, routes=())
+    return switched.gated_records(spark, f"{work}/out")
+
+
+def switch_and_route_job(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Business records with every output they reach: ``gated``, or the route of their id."""
+    work = work or new_work_dir(spark, "switch_and_route_job")
+    run_switch_job(spark, base_dir, work)
+    outputs = {"gated": switched.gated_records(spark, f"{work}/out")}
+    outputs |= {route: switched.routed_records(spark, f"{work}/out", route) for route in business.ROUTES}
+    named = [df.select("arrival_seq", F.lit(name).alias("output"), *business.RECORD_COLUMNS[1:]) for name, df in outputs.items()]
+    return reduce(DataFrame.unionByName, named)

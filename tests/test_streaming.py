@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
 import time
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from rollwise.plans import business, metric_upsert, sequences, timed_lines
+from rollwise.plans import metric_upsert, sequences, streaming_jobs, timed_lines
 from rollwise.plans.text_jobs import count_words
 from rollwise.sources import messages as M
-from rollwise.streaming import ingest, sinks, stateful, watermarked
+from rollwise.streaming import ingest, sinks, stateful, switched, watermarked
 from rollwise.streaming.runner import read_batches
 
 
@@ -152,27 +155,45 @@ def test_metric_stream_is_the_same_whatever_the_split(spark, data_dir, scratch):
     assert results[0] == results[1] and len(results[0]) > 0
 
 
-def test_gate_stream_equals_batch(spark, data_dir, scratch):
-    base = f"{data_dir}/sf0.001"
-    inbox, parts = staged(f"{base}/biz_records.parquet", scratch, "arrival_seq")
-    configs = spark.read.parquet(f"{base}/gate_configs.parquet")
-    passed = f"{scratch}/passed"
-
-    def handle(batch, batch_id):
-        from rollwise.streaming.runner import write_batch
-
-        write_batch(business.gate(batch, configs), passed, batch_id)
-
-    from rollwise.sources.tables import read_path_stream
-    from rollwise.streaming.runner import run_available
-
-    for p in parts:
-        publish(inbox, p)
-        stream = read_path_stream(spark, inbox).select(*business.RECORD_COLUMNS)
-        run_available(stream.writeStream.foreachBatch(handle), f"{scratch}/ck")
-    got = sorted(r.arrival_seq for r in read_batches(spark, passed).collect())
-    expected = sorted(r.arrival_seq for r in business.gate(spark.read.parquet(f"{base}/biz_records.parquet"), configs).collect())
-    assert got == expected
+def records_and_polls(seed: int = 4):
+    """Business records over three hours and polls that switch every few minutes, made up for the test."""
+    rng = random.Random(seed)
+    start = 1_772_400_000
+    records = [(i, f"{i % 4}", i % 4, start + rng.randrange(3 * 3600), i, None) for i in range(200)]
+    times = [start + 600 + 60 * rng.randrange(150) for _ in range(40)]
+    polls = [(i, datetime.fromtimestamp(t, timezone.utc), rng.choice(["0", "1", "off", " 1"])) for i, t in enumerate(times)]
+    return records, polls
+
+
+@pytest.mark.parametrize("order", ["polls last", "polls first", "mixed"])
+def test_switch_job_is_the_same_for_any_arrival(spark, scratch, order):
+    records, polls = records_and_polls()
+    tables = {
+        "biz_records": (records, switched.RECORD_SCHEMA),
+        "gate_configs": (polls, "poll_id bigint, fetched_at timestamp, config string"),
+    }
+    # Each table arrives in three files; the job is stopped and started again between the steps.
+    steps = {
+        "polls last": [("biz_records", 0), ("biz_records", 1), ("biz_records", 2), ("gate_configs", 0), ("gate_configs", 1), ("gate_configs", 2)],
+        "polls first": [("gate_configs", 0), ("gate_configs", 1), ("gate_configs", 2), ("biz_records", 0), ("biz_records", 1), ("biz_records", 2)],
+        "mixed": [("biz_records", 2), ("gate_configs", 1), ("biz_records", 0), ("gate_configs", 2), ("gate_configs", 0), ("biz_records", 1)],
+    }[order]
+    for name, (_, schema) in tables.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    for i in range(0, 6, 2):
+        for name, part in steps[i : i + 2]:
+            rows, schema = tables[name]
+            spark.createDataFrame(rows[part::3], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+        result = streaming_jobs.switch_and_route_job(spark, scratch, f"{scratch}/work")
+    got = sorted((r["arrival_seq"], r["output"]) for r in result.collect())
+    expected = []
+    for seq, _, biz_id, ts_sec, *_ in records:
+        before = [(fetched_at, poll_id, config) for poll_id, fetched_at, config in polls if fetched_at.timestamp() <= ts_sec]
+        if before and max(before)[2] in ("0", "1"):
+            expected.append((seq, "gated"))
+        if biz_id in (1, 2):
+            expected.append((seq, str(biz_id)))
+    assert got == sorted(expected)
 
 
 def test_chunks_of_threshold_with_tail_flushed(spark, scratch):
