@@ -20,6 +20,8 @@ second shuffle carries pre-summed rows as well.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +39,14 @@ def _sums() -> list:
     ]
 
 
-def minute_buckets(pairs: DataFrame, keep_periods: bool = True) -> DataFrame:
+def minute_buckets(pairs: DataFrame, keep_periods: bool = True, labels: Sequence[str] = ()) -> DataFrame:
     """Sum counted pairs per rule, group values and event minute.
 
     With ``keep_periods`` the rule's period list is part of the key, so a
     rule whose periods change between versions keeps each bucket with the
-    periods that applied to it.
+    periods that applied to it. ``labels`` are further columns of the key.
     """
-    keys = ["rule_id", "dim_values", "minute_ms"] + (["periods"] if keep_periods else [])
+    keys = ["rule_id", "dim_values", *labels, "minute_ms"] + (["periods"] if keep_periods else [])
     return pairs.groupBy(*keys).agg(*_sums())
 
 
@@ -57,10 +59,13 @@ def merge_buckets(*bucket_tables: DataFrame) -> DataFrame:
     return union.groupBy(*keys).agg(*_sums())
 
 
-def period_rollup(buckets: DataFrame) -> DataFrame:
-    """Roll minute buckets up over each of their periods (see module notes)."""
+def period_rollup(buckets: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """Roll minute buckets up over each of their periods (see module notes).
+
+    ``labels`` are columns of the key beside the rule and its group values.
+    """
     exploded = (
-        buckets.select("rule_id", "dim_values", "minute_ms", *MEASURES, F.explode("periods").alias("period"))
+        buckets.select("rule_id", "dim_values", *labels, "minute_ms", *MEASURES, F.explode("periods").alias("period"))
         .where(F.col("period") >= 60)
         .withColumn(
             "j",
@@ -73,7 +78,7 @@ def period_rollup(buckets: DataFrame) -> DataFrame:
             F.col("minute_ms") + F.col("j") * F.lit(60000) - F.col("period") * F.lit(1000),
         )
     )
-    return exploded.groupBy("rule_id", "dim_values", "period", "start_ms").agg(*_sums())
+    return exploded.groupBy("rule_id", "dim_values", *labels, "period", "start_ms").agg(*_sums())
 
 
 def hour_slide(buckets: DataFrame, length_minutes: int = 60) -> DataFrame:

@@ -9,7 +9,7 @@ hour slide) and the reports built on the rolled-up metrics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollwise.functions import rules as R
@@ -18,6 +18,9 @@ from rollwise.session import new_work_dir, use_utc
 from rollwise.sources.tables import read_table
 
 METRIC_COLUMNS = ("rule_id", "dim_values", "period", "start_ms", "rt", "count", "success_count")
+METRIC_SCHEMA = (
+    "rule_id int, dim_values array<string>, period bigint, start_ms bigint, rt double, count bigint, success_count bigint"
+)
 LATENESS_SECONDS = 60
 
 
@@ -138,7 +141,17 @@ def encode_metrics(metrics: DataFrame, rules: DataFrame, topic: str = "log-metri
     all_values = F.transform(
         F.col("groupby"), lambda g: F.element_at(F.col("dim_values"), F.array_position(distinct_keys, g).cast("int"))
     )
-    msg_key = F.concat(R.group_key(F.col("rule_id"), all_values), F.col("period").cast("string"))
+    messages = as_messages(keyed, R.group_key(F.col("rule_id"), all_values), distinct_keys, topic)
+    return messages.select("rule_id", "dim_values", "period", "start_ms", "msg_key", "value", "topic")
+
+
+def as_messages(metrics: DataFrame, group_key: Column, dim_names: Column, topic: str) -> DataFrame:
+    """Add ``msg_key``, ``value`` and ``topic`` to metric rows.
+
+    A response time that is not a finite number has no JSON form and becomes null.
+    """
+    msg_key = F.concat(group_key, F.col("period").cast("string"))
+    rt = F.col("rt").cast("double")
     value = F.to_json(
         F.struct(
             msg_key.alias("key"),
@@ -147,24 +160,17 @@ def encode_metrics(metrics: DataFrame, rules: DataFrame, topic: str = "log-metri
                 F.col("start_ms").alias("timestamp"),
                 F.col("period").cast("string").alias("period"),
             ).alias("metaData"),
-            F.map_from_arrays(distinct_keys, F.col("dim_values")).alias("dimensions"),
+            F.map_from_arrays(dim_names, F.col("dim_values")).alias("dimensions"),
             F.struct(
-                F.col("rt").cast("double").alias("rt"),
+                F.when(F.abs(rt) < float("inf"), rt).alias("rt"),
                 F.col("count").cast("double").alias("count"),
                 F.col("success_count").cast("double").alias("success_count"),
             ).alias("values"),
             F.lit("undefined").alias("periods"),
-        )
-    )
-    return keyed.select(
-        "rule_id",
-        "dim_values",
-        "period",
-        "start_ms",
-        msg_key.alias("msg_key"),
-        value.alias("value"),
-        F.lit(topic).alias("topic"),
+        ),
+        {"ignoreNullFields": "false"},
     )
+    return metrics.withColumns({"msg_key": msg_key, "value": value, "topic": F.lit(topic)})
 
 
 def metric_json_encode(spark: SparkSession, base_dir: str, topic: str = "log-metrics") -> DataFrame:

@@ -133,6 +133,48 @@ def log_metrics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return metric_upsert.read_metrics(spark, work)
 
 
+def run_topic_job(spark: SparkSession, base_dir: str, work: str, topic: str = "log-metrics") -> None:
+    """Send the final metrics of the messages that have arrived; goes on where it stopped in ``work``."""
+    use_utc(spark)
+    watermarked.log_metric_buckets(
+        spark,
+        read_path_stream(spark, table_path(base_dir, "log_messages")),
+        lambda: rule_versions.versioned_rules(spark, base_dir),
+        work,
+        f"{work}/checkpoint",
+        topic=topic,
+    )
+
+
+def sent_metrics(spark: SparkSession, work: str) -> DataFrame:
+    """The distinct messages of the output topic, read back into metric rows."""
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/topic").distinct()
+    value = (
+        "metaData struct<datasource: string, timestamp: bigint, period: string>, dimensions map<string, string>, "
+        "values struct<rt: double, count: double, success_count: double>"
+    )
+    read = messages.withColumn("v", F.from_json("value", value)).withColumn("dim_names", F.array_sort(F.map_keys("v.dimensions")))
+    return read.select(
+        "msg_key",
+        F.col("v.metaData.datasource").cast("int").alias("rule_id"),
+        "dim_names",
+        F.transform("dim_names", lambda name: F.element_at("v.dimensions", name)).alias("dim_values"),
+        F.col("v.metaData.period").cast("bigint").alias("period"),
+        F.col("v.metaData.timestamp").alias("start_ms"),
+        "v.values.rt",
+        *(F.col(f"v.values.{c}").cast("bigint").alias(c) for c in ("count", "success_count")),
+        "topic",
+    )
+
+
+def log_topic_to_metric_topic(spark: SparkSession, base_dir: str, topic: str = "log-metrics") -> DataFrame:
+    """Log messages in, metric messages out: each metric is sent once, when no log can change it any more."""
+    work = new_work_dir(spark, "log_topic_to_metric_topic")
+    run_topic_job(spark, base_dir, work, topic)
+    watermarked.send_open_metrics(spark, work, topic)
+    return sent_metrics(spark, work)
+
+
 MESSAGE_SCHEMA = "msg_key string, value string, topic string"
 
 

@@ -155,6 +155,28 @@ def test_metric_stream_is_the_same_whatever_the_split(spark, data_dir, scratch):
     assert results[0] == results[1] and len(results[0]) > 0
 
 
+def test_metric_topic_holds_each_metric_once_and_whole(spark, data_dir, scratch):
+    src, base = f"{data_dir}/sf0.001", f"{scratch}/base"
+    spark.read.parquet(f"{src}/rule_snapshots.parquet").write.parquet(f"{base}/rule_snapshots.parquet")
+    parts = split_table(f"{src}/log_messages.parquet", f"{scratch}/hold", "broker_ts", 3)
+    os.makedirs(f"{base}/log_messages.parquet")
+    sent = []
+    for part in parts:
+        publish(f"{base}/log_messages.parquet", part)
+        streaming_jobs.run_topic_job(spark, base, f"{scratch}/work")
+        sent.append(spark.read.parquet(f"{scratch}/work/topic").count())
+    # Metrics are sent along the way, not only at the end.
+    assert 0 < sent[0] < sent[1] < sent[2]
+    watermarked.send_open_metrics(spark, f"{scratch}/work", "log-metrics")
+    assert spark.read.parquet(f"{scratch}/work/topic").count() > sent[2]
+    key = ["rule_id", "period", "start_ms"]
+    got = streaming_jobs.sent_metrics(spark, f"{scratch}/work")
+    assert got.groupBy("msg_key", "dim_names", "dim_values", *key).count().where("count > 1").count() == 0
+    # The same sums as the stored metrics of the stream over the whole input.
+    sums = lambda df: {tuple(r) for r in df.groupBy(*key).agg(F.sum("count"), F.sum("success_count")).collect()}
+    assert sums(got) == sums(streaming_jobs.log_metrics_stream(spark, src))
+
+
 def records_and_polls(seed: int = 4):
     """Business records over three hours and polls that switch every few minutes, made up for the test."""
     rng = random.Random(seed)
