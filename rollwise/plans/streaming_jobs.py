@@ -79,6 +79,18 @@ def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stateful.current_word_counts(read_batches(spark, f"{work}/updates"))
 
 
+def live_windowed_word_count(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """White-space tokens per word and 5-second window of arrival, counted as lines come in.
+
+    Run it again with the same ``work`` folder to go on with the lines that came since.
+    """
+    use_utc(spark)
+    work = work or new_work_dir(spark, "live_windowed_word_count")
+    lines = table_path(base_dir, "socket_lines")
+    stateful.windowed_word_counts(spark, lines, f"{work}/updates", f"{work}/checkpoint", time_col="arrival_ts")
+    return stateful.current_window_counts(read_batches(spark, f"{work}/updates"))
+
+
 def count_window_average_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count-window averages with per-key partial groups kept in state."""
     ship_package(spark)
