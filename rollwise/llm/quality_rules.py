@@ -16,6 +16,7 @@ have the name of a measure are replaced by it.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 BLANKS = r"[\x20\x09-\x0D]+"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
+# Every three neighbouring characters; a match is empty, so the next one may overlap.
+TRIGRAM = r"(?s)(?=(...))"
 
 # Number of hash buckets for each kind of n-gram; bounds the model's size.
 BUCKETS = 8192
@@ -91,27 +94,29 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def _bucket(buckets: int, *parts: Column) -> Column:
+    return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
+
+
 def _buckets(items: str, n: int, buckets: int) -> Column:
     """Hash bucket of every run of ``n`` neighbours in an array column."""
     starts = F.slice(items, 1, F.greatest(F.size(items) - (n - 1), F.lit(0)))
-    run = lambda item, i: F.xxhash64(item, *(F.get(items, i + k) for k in range(1, n)))
-    return F.transform(starts, lambda item, i: F.pmod(run(item, i), F.lit(buckets)).cast("int"))
+    return F.transform(starts, lambda item, i: _bucket(buckets, item, *(F.get(items, i + k) for k in range(1, n))))
 
 
 def with_ngrams(docs: DataFrame, text: str = "text", buckets: int = BUCKETS) -> DataFrame:
-    """Add the hash buckets of a text's n-grams, from a column ``_words``.
+    """Add a text's n-grams, those of words from a column ``_words``.
 
-    ``_word_ngrams`` has every word and every pair of neighbours, which tell
-    topics, languages and the order of words apart. ``_char_ngrams`` has every
-    three characters of the whole text; they also cover words that occur once.
+    ``_word_ngrams`` has the hash buckets of every word and every pair of
+    neighbours, which tell topics, languages and the order of words apart.
+    ``_char_ngrams`` has every three characters of the whole text, not hashed yet;
+    they also cover words that occur once.
     """
-    # Stored as a column, as the text must not be split anew for every n-gram.
-    df = docs.withColumn("_chars", F.split(F.coalesce(F.col(text), F.lit("")), ""))
     ngrams = {
         "_word_ngrams": F.concat(_buckets("_words", 1, buckets), _buckets("_words", 2, buckets)),
-        "_char_ngrams": _buckets("_chars", 3, buckets),
+        "_char_ngrams": F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(TRIGRAM), F.lit(1)),
     }
-    return df.withColumns(ngrams).drop("_chars")
+    return docs.withColumns(ngrams)
 
 
 def fit_log_ratios(raw: DataFrame, trusted: Column, text: str = "text", buckets: int = BUCKETS) -> list[float]:
@@ -126,15 +131,15 @@ def fit_log_ratios(raw: DataFrame, trusted: Column, text: str = "text", buckets:
     so buckets with little evidence stay near 0. With no trusted text all are 0.
     """
     texts = raw.select(F.col(text).alias("text"), words_of(F.col(text)).alias("_words"), trusted.alias("trusted"))
-    both = F.array(F.col("_word_ngrams"), F.col("_char_ngrams"))
-    counts = (
-        with_ngrams(texts, buckets=buckets)
-        .select("trusted", F.posexplode(both).alias("kind", "ngrams"))
-        .select("trusted", "kind", F.explode("ngrams").alias("bucket"))
-        .groupBy("kind", "bucket")
-        .agg(F.count("*").alias("n"), F.count_if("trusted").alias("n_trusted"))
-        .collect()
-    )
+    texts = with_ngrams(texts, buckets=buckets)
+    # A plain explode would first compute the whole array once more, to see whether it is empty.
+    of_words = texts.select("trusted", F.lit(0).alias("kind"), F.explode_outer("_word_ngrams").alias("bucket"))
+    of_chars = texts.select("trusted", F.lit(1).alias("kind"), F.explode_outer("_char_ngrams").alias("ngram"))
+    of_chars = of_chars.select("trusted", "kind", F.when(F.col("ngram").isNotNull(), _bucket(buckets, F.col("ngram"))).alias("bucket"))
+    counts = []
+    for ngrams in (of_words, of_chars):
+        totals = ngrams.groupBy("kind", "bucket").agg(F.count("*").alias("n"), F.count_if("trusted").alias("n_trusted"))
+        counts += totals.where("bucket is not null").collect()
     ratios = [0.0] * (2 * buckets)
     for kind in (0, 1):
         rows = [r for r in counts if r["kind"] == kind]
@@ -152,14 +157,15 @@ def judge(
     """Add the measures, ``log_ratio``, ``base_failed`` and ``kept`` to every document."""
     buckets = len(log_ratios) // 2
 
-    def mean_ratio(ngrams: str, ratios: list[float]) -> Column:
+    def mean_ratio(ngrams: str, ratios: list[float], bucket: Callable[[Column], Column]) -> Column:
         # A constant array, folded once by the optimizer; one row per bucket is known to fit.
         table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-        total = F.aggregate(ngrams, F.lit(0.0), lambda acc, bucket: acc + F.get(table, bucket))
+        total = F.aggregate(ngrams, F.lit(0.0), lambda acc, ngram: acc + F.get(table, bucket(ngram)))
         return total / F.greatest(F.size(ngrams), F.lit(1))
 
     df = with_ngrams(with_measures(docs, text), text, buckets)
-    of_words, of_chars = mean_ratio("_word_ngrams", log_ratios[:buckets]), mean_ratio("_char_ngrams", log_ratios[buckets:])
+    of_words = mean_ratio("_word_ngrams", log_ratios[:buckets], lambda bucket: bucket)
+    of_chars = mean_ratio("_char_ngrams", log_ratios[buckets:], lambda ngram: _bucket(buckets, ngram))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
