@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -34,15 +33,22 @@ from rollwise.session import materialize, ship_package
 SPACE = "▁"
 # At most so many pairs of ids are broadcast with their counts.
 BROADCAST_PAIRS = 500_000
+# Texts of common groups kept at hand by each worker.
+REMEMBERED_LABELS = 200_000
 
 RESULT = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
-def borders(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
-    """Where both lists have a token end: numbers of tokens up to there, in order."""
+def borders(ends_a: list[int], ends_b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Where both lists have a token end: the numbers of tokens up to there in each.
+
+    Both begin with 0, the border before the first group.
+    """
     index_a = dict(zip(ends_a, range(1, len(ends_a) + 1)))
     index_b = dict(zip(ends_b, range(1, len(ends_b) + 1)))
-    return [(index_a[end], index_b[end]) for end in sorted(index_a.keys() & index_b.keys())]
+    index_a[0] = index_b[0] = 0
+    common = sorted(index_a.keys() & index_b.keys())
+    return tuple(np.fromiter(map(i.__getitem__, common), np.int64, len(common)) for i in (index_a, index_b))
 
 
 def overlaps(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int]]:
@@ -59,6 +65,16 @@ def overlaps(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int]]:
             j += 1
 
 
+class _Labels(dict):
+    """Texts of groups with one token on each side, by their pair of ids."""
+
+    def __missing__(self, pair: int) -> str:
+        label = f"{pair >> 32}|{pair & 0xFFFFFFFF}"
+        if len(self) < REMEMBERED_LABELS:
+            self[pair] = label
+        return label
+
+
 class Aligner:
     """Aligns texts; built once by each worker, from the content of the tokenizers' files."""
 
@@ -67,32 +83,38 @@ class Aligner:
 
         self._byte_level = load_encoder(byte_level_ranks)
         self._pieces = pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self._bytes_a = {self._byte_level.encode_single_token(t): t for t in self._byte_level.token_byte_values()}
+        self._lengths_a = np.zeros(self._byte_level.n_vocab, np.int64)
+        for token in self._byte_level.token_byte_values():
+            self._lengths_a[self._byte_level.encode_single_token(token)] = len(token)
         self._bytes_b = [
             bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace(SPACE, " ").encode()
             for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))
         ]
+        self._lengths_b = np.array(list(map(len, self._bytes_b)))
+        self._labels = _Labels()
 
     def align(self, text: str | None) -> tuple:
         """The fields of :data:`RESULT` for one text."""
-        a = self._byte_level.encode_ordinary(" " + text) if text else []
         b = self._pieces.encode(text) if text else []
-        tokens_a, tokens_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-        if not a or not b"".join(tokens_a) == b"".join(tokens_b) == b" " + text.encode():
+        # The byte-level tokenizer keeps all bytes.
+        if not b or b"".join([self._bytes_b[i] for i in b]) != b" " + text.encode():
             return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int32)
-        ends_a, ends_b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
-        groups, linked, i, j = [], [], 0, 0
-        for next_i, next_j in borders(ends_a, ends_b):
-            if next_i - i == next_j - j == 1:
-                groups.append(f"{a[i]}|{b[j]}")
-                linked.append(a[i] << 32 | b[j])
-            else:
-                groups.append(",".join(map(str, a[i:next_i])) + "|" + ",".join(map(str, b[j:next_j])))
-                linked += [a[i + k] << 32 | b[j + m] for k, m in overlaps(ends_a[i:next_i], ends_b[j:next_j])]
-            i, j = next_i, next_j
+        ids_a, ids_b = self._byte_level.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(b)
+        ends_a, ends_b = np.cumsum(self._lengths_a[ids_a]).tolist(), np.cumsum(self._lengths_b[ids_b]).tolist()
+        cuts_a, cuts_b = borders(ends_a, ends_b)
+        # The first tokens of each group; in most groups they are all there is.
+        linked = (ids_a[cuts_a[:-1]] << 32 | ids_b[cuts_b[:-1]]).tolist()
+        groups = [self._labels[pair] for pair in linked]
+        longer = np.flatnonzero((np.diff(cuts_a) > 1) | (np.diff(cuts_b) > 1))
+        slices = (x.tolist() for x in (longer, cuts_a[longer], cuts_a[longer + 1], cuts_b[longer], cuts_b[longer + 1]))
+        for group, i, k, j, m in zip(*slices):
+            a_here, b_here = ids_a[i:k].tolist(), b[j:m]
+            groups[group] = ",".join(map(str, a_here)) + "|" + ",".join(map(str, b_here))
+            pairs = [a_here[x] << 32 | b_here[y] for x, y in overlaps(ends_a[i:k], ends_b[j:m])]
+            linked += pairs[1:]
         times = Counter(linked)
         pairs, counts = np.fromiter(times.keys(), np.int64), np.fromiter(times.values(), np.int32)
-        return len(a), len(b), len(groups), len(linked), ";".join(groups), pairs, counts
+        return len(ids_a), len(b), len(groups), len(linked), ";".join(groups), pairs, counts
 
 
 def with_alignment(
