@@ -24,9 +24,17 @@ def test_classifier_stage_learns_from_documents_dropped_before(spark, scratch):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(1, 200, 2))
 
 
-def test_near_duplicates_are_dropped_by_row(spark):
+def test_near_duplicates_are_dropped_by_row(spark, scratch):
     one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
     # Repeated rows, copies without an id, and two texts that share an id.
     rows = [(1, one), (1, one), (None, two), (None, two), (3, three), (4, four), (4, three), (None, None)]
-    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCUMENTS).coalesce(1), "")
+    spark.createDataFrame(rows, DOCUMENTS).coalesce(1).write.parquet(f"{scratch}/docs")
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{scratch}/docs"), "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (None, two), (3, three), (4, four), (None, None)], key=str)
+
+
+def test_stored_rows_have_numbers_of_their_own(spark, scratch):
+    rows = spark.range(100).repartition(3)
+    rows.write.option("maxRecordsPerFile", 9).parquet(f"{scratch}/rows")
+    stored = spark.read.parquet(f"{scratch}/rows").withColumn("row", corpus_pipeline.stored_row())
+    assert len({r["row"] for r in stored.collect()}) == 100
