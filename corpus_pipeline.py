@@ -8,7 +8,7 @@ that the first two stages learn from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.llm import jaccard_join, packing, quality_classifier, quality_rules, queries, secret_scan
@@ -37,14 +37,24 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     return scored.where(F.col("_score") >= queries.GOOD_SCORE).select(*docs.columns)
 
 
+def stored_row() -> Column:
+    """A number for each row of a Parquet table that Spark wrote.
+
+    It is made of the numbers in the file's name, those of the task and of the
+    task's file, and the row's place in the file.
+    """
+    number = lambda part: F.regexp_extract("_metadata.file_name", r"^part-(\d+)-.*-c(\d+)\.", part).cast("long")
+    return F.shiftleft(number(1), 42) + F.shiftleft(number(2), 34) + F.col("_metadata.row_index")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the first one stored.
 
     Two documents are near duplicates from 80 % equal shingles of five words.
     """
-    # Ids may repeat or be missing. The numbers are stored, so that all steps see the same ones.
-    numbered = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = jaccard_join.near_duplicates(numbered, percent=80, shingle_words=5, key="_row")
+    # Ids may repeat or be missing, so rows are told apart by where they are stored.
+    numbered = docs.withColumn("_row", stored_row())
+    groups = jaccard_join.near_duplicates(numbered.select("_row", "text"), percent=80, shingle_words=5, key="_row")
     others = groups.where("component_id <> _row").select("_row")
     return numbered.join(materialize(spark, others, "duplicates"), "_row", "left_anti").select(*docs.columns)
 
