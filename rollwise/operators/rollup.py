@@ -13,16 +13,17 @@ that a hot group cannot land in a single task:
    i.e. ``E = m + 60 j`` for ``j = 1 .. min(p div 60, 60)``. The row is stamped
    with the period start ``E - p``. Periods under 60 s give nothing.
 
-The bounded fan-out (at most 60 rows per bucket and period) replaces a
-sliding window with 60 panes and is followed by partial aggregation, so the
-second shuffle carries pre-summed rows as well.
+A bucket lies in up to 60 such rows, but it isn't copied to each of them. Time is
+cut into blocks as long as the trailing span, so a span is the end of one block
+and the beginning of the next. Running sums from both ends of every block hold
+these parts, and a result row adds up two of them at most (:func:`sliding_sums`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MEASURES = ("rt", "count", "success_count")
@@ -59,42 +60,69 @@ def merge_buckets(*bucket_tables: DataFrame) -> DataFrame:
     return union.groupBy(*keys).agg(*_sums())
 
 
+def sliding_sums(buckets: DataFrame, keys: Sequence[str], width: Column) -> DataFrame:
+    """Sums of the buckets in every window of ``width`` minutes that holds one.
+
+    Windows start on every minute. The result has the ``keys``, ``first_minute``
+    (minutes since the epoch) and the measures. ``width`` depends on keys only.
+    Only sums are added, never subtracted, so large values leave no rounding error
+    in later windows.
+    """
+    minute, start = F.col("_minute"), F.col("_block")
+    placed = buckets.withColumn("_width", width.cast("bigint")).withColumn(
+        "_minute", F.floor(F.col("minute_ms") / F.lit(60000)).cast("bigint")
+    )
+    placed = placed.withColumn("_block", minute - F.pmod(minute, F.col("_width")))
+    block = Window.partitionBy(*keys, "_width", "_block").orderBy("_minute")
+    until_here = block.rowsBetween(Window.unboundedPreceding, 0)
+    from_here = block.rowsBetween(0, Window.unboundedFollowing)
+    block_end = start + F.col("_width")
+    summed = placed.select(
+        *keys,
+        "_width",
+        "_minute",
+        "_block",
+        F.coalesce(F.lag("_minute").over(block), start - 1).alias("_previous"),
+        F.least(F.lead("_minute").over(block), block_end - 1).alias("_next"),
+        F.struct(*(F.sum(m).over(until_here).alias(m) for m in MEASURES)).alias("_head"),
+        F.struct(*(F.sum(m).over(from_here).alias(m) for m in MEASURES)).alias("_tail"),
+    )
+    # The windows, by their first minute, that take the same part of this block.
+    parts = F.array(
+        F.struct((F.col("_previous") + 1).alias("low"), minute.alias("high"), F.col("_tail").alias("sums")),
+        F.struct((minute + 1 - F.col("_width")).alias("low"), (F.col("_next") - F.col("_width")).alias("high"), F.col("_head").alias("sums")),
+    )
+    spread = (
+        summed.select(*keys, F.explode(parts).alias("_part"))
+        .where("_part.low <= _part.high")
+        .select(*keys, "_part.sums.*", F.explode(F.sequence("_part.low", "_part.high")).alias("first_minute"))
+    )
+    return spread.groupBy(*keys, "first_minute").agg(*_sums())
+
+
 def period_rollup(buckets: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """Roll minute buckets up over each of their periods (see module notes).
 
     ``labels`` are columns of the key beside the rule and its group values.
     """
-    exploded = (
-        buckets.select("rule_id", "dim_values", *labels, "minute_ms", *MEASURES, F.explode("periods").alias("period"))
-        .where(F.col("period") >= 60)
-        .withColumn(
-            "j",
-            F.explode(
-                F.sequence(F.lit(1).cast("bigint"), F.least(F.col("period") / 60, F.lit(HORIZON_MINUTES)).cast("bigint"))
-            ),
-        )
-        .withColumn(
-            "start_ms",
-            F.col("minute_ms") + F.col("j") * F.lit(60000) - F.col("period") * F.lit(1000),
-        )
-    )
-    return exploded.groupBy("rule_id", "dim_values", *labels, "period", "start_ms").agg(*_sums())
+    keys = ["rule_id", "dim_values", *labels, "period"]
+    by_period = buckets.select(
+        "rule_id", "dim_values", *labels, "minute_ms", *MEASURES, F.explode("periods").alias("period")
+    ).where(F.col("period") >= 60)
+    width = F.least(F.floor(F.col("period") / 60), F.lit(HORIZON_MINUTES))
+    end_ms = (F.col("first_minute") + width) * F.lit(60000)
+    start_ms = (end_ms - F.col("period") * F.lit(1000)).cast("bigint").alias("start_ms")
+    return sliding_sums(by_period, keys, width).select(*keys, start_ms, *MEASURES)
 
 
 def hour_slide(buckets: DataFrame, length_minutes: int = 60) -> DataFrame:
-    """Sums of buckets in windows of ``length_minutes`` sliding by one minute.
-
-    A bucket at minute ``m`` lies in the windows starting at ``m - k`` minutes
-    for ``k = 0 .. length - 1``; each window row sums its buckets.
-    """
-    exploded = buckets.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(length_minutes - 1)))).withColumn(
-        "start_ms", F.col("minute_ms") - F.col("k").cast("bigint") * F.lit(60000)
-    )
-    out = exploded.groupBy("rule_id", "dim_values", "start_ms").agg(*_sums())
+    """Sums of buckets in windows of ``length_minutes`` sliding by one minute."""
+    out = sliding_sums(buckets, ["rule_id", "dim_values"], F.lit(length_minutes))
+    start_ms = F.col("first_minute") * F.lit(60000)
     return out.select(
         "rule_id",
         "dim_values",
-        F.timestamp_millis("start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("start_ms") + F.lit(length_minutes * 60000)).alias("window_end"),
+        F.timestamp_millis(start_ms).alias("window_start"),
+        F.timestamp_millis(start_ms + F.lit(length_minutes * 60000)).alias("window_end"),
         *MEASURES,
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,21 @@ def test_long_period_covers_one_hour_stamped_at_period_start(spark):
     assert len([k for k in got if k[1] == ("undefined",)]) == 60
 
 
+def test_sliding_sums_equal_summing_every_window(spark):
+    rng = random.Random(4)
+    minutes = [rng.randrange(-150, 150) for _ in range(60)] + [7, 7]
+    rows = [(rng.choice(["a", None]), m * 60000, float(i), 1, i % 2) for i, m in enumerate(minutes)]
+    buckets = spark.createDataFrame(rows, "k string, minute_ms bigint, rt double, count bigint, success_count bigint")
+    for width in (1, 2, 7, 60):
+        want: dict = {}
+        for k, ms, *measures in rows:
+            for first in range(ms // 60000 - width + 1, ms // 60000 + 1):
+                want[k, first] = [a + b for a, b in zip(want.get((k, first), [0, 0, 0]), measures)]
+        got = rollup.sliding_sums(buckets, ["k"], F.lit(width)).collect()
+        assert {(r.k, r.first_minute): [r["rt"], r["count"], r["success_count"]] for r in got} == want
+        assert len(got) == len(want)
+
+
 def test_repeated_periods_count_once(spark):
     once = metrics(spark, X1_LOGS, [(1, ["api"], [], [60])])
     twice = metrics(spark, X1_LOGS, [(1, ["api"], [], [60, 60])])
