@@ -92,6 +92,16 @@ def test_message_values(spark):
     assert row.content == {"status": "200", "rt": "12.5", "x": None, "Status": " 2 ", "neg": "-7"}
 
 
+def test_bare_numbers_keep_their_digits(spark):
+    # Made-up numbers whose parsed value is written differently.
+    numbers = ["1.50", "1e5", "-0.0", "1E-7", "12345678901234567890123456789012345678901234", "0.1000000000000000055"]
+    content = ",".join(f'"n{i}": {n}' for i, n in enumerate(numbers))
+    texts = r'"text":"1.50","none":null,"q\"\\":": 5\\","\\\"":":7,\"k\":8\n","":":9"'
+    value = '{"dateTime":"2024-01-01T00:00:10Z","content":{%s,%s}}' % (content, texts)
+    row = M.usable_logs(M.parse_messages(raw(spark, [value.encode()]))).first()
+    assert row.content == {**{f"n{i}": n for i, n in enumerate(numbers)}, **json.loads("{" + texts + "}")}
+
+
 def test_first_copies(spark):
     values = [b"a", b"b", b"a", b"a", None, None]
     keys = [b"k", b"k", b"k", None, None, None]
