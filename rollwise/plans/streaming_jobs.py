@@ -8,6 +8,7 @@ same folders resumes where it stopped) and returns its output table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from rollwise.plans import business, log_metrics, metric_upsert, rule_versions, timed_lines
 from rollwise.session import new_work_dir, ship_package, use_utc
-from rollwise.sources.tables import read_path_stream, table_path
-from rollwise.streaming import ingest, sinks, stateful, switched, watermarked
+from rollwise.sources.tables import read_path_stream, read_table, table_path
+from rollwise.streaming import ingest, rule_changes, sinks, stateful, switched, watermarked
 from rollwise.streaming.runner import read_batches, run_available, write_batch
 
 
@@ -145,6 +146,35 @@ def log_metrics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return metric_upsert.read_metrics(spark, work)
 
 
+def log_metrics_stream_rule_change(spark: SparkSession, base_dir: str, change: datetime | None = None) -> DataFrame:
+    """Rehearse a restart of the metrics stream under new rules.
+
+    The job first gets only the messages and rule polls from before ``change``, the
+    start of a rule version (by default the last), and stops. Started again, it gets
+    the rest. The metrics are those of a run without a stop. With fewer than two
+    versions there is no stop.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "log_metrics_stream_rule_change")
+    messages, polls = read_table(spark, base_dir, "log_messages"), rule_versions.polls(spark, base_dir)
+    if change is None:
+        versions = rule_versions.rule_version_table(spark, base_dir)
+        # The first version starts where no other ends.
+        change = versions.agg(F.max("valid_to")).first()[0]
+
+    def arrive_and_run(arriving: DataFrame, polled: DataFrame) -> None:
+        arriving.write.mode("append").parquet(f"{work}/topic")
+        stream = read_path_stream(spark, f"{work}/topic")
+        rule_changes.run_metrics(spark, stream, lambda: polled, f"{work}/out", f"{work}/checkpoint")
+
+    if change is not None:
+        earlier = F.coalesce(F.col("broker_ts") < F.lit(change), F.lit(False))
+        arrive_and_run(messages.where(earlier), polls.where(F.col("fetched_at") < F.lit(change)))
+        messages = messages.where(~earlier)
+    arrive_and_run(messages, polls)
+    return rule_changes.current_metrics(spark, polls, f"{work}/out")
+
+
 def run_topic_job(spark: SparkSession, base_dir: str, work: str, topic: str = "log-metrics") -> None:
     """Send the final metrics of the messages that have arrived; goes on where it stopped in ``work``."""
     use_utc(spark)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import time
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -155,6 +156,27 @@ def test_metric_stream_is_the_same_whatever_the_split(spark, data_dir, scratch):
     assert results[0] == results[1] and len(results[0]) > 0
 
 
+def test_metrics_are_the_same_for_a_stop_at_any_rule_change(spark, scratch):
+    # Made-up logs and polls: (arrival second, time second, status). Rules change at 200 and 400.
+    logs = [(10, 10, "a"), (20, 230, "b"), (30, 25, "a"), (40, 90, "b"), (150, 450, "c"), (160, 140, "a"), (170, 345, "b")]
+    logs += [(210, 190, "a"), (220, 215, "a"), (390, 380, "b"), (410, 395, "b"), (420, 405, "c"), (430, 900, "c"), (440, 850, "b"), (450, 460, "c")]
+    at = lambda second: datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=second)
+    values = [json.dumps({"dateTime": at(time).isoformat(), "content": {"s": s, "rt": "1", "status": "200"}}).encode() for _, time, s in logs]
+    schema = "kafka_partition int, kafka_offset bigint, broker_ts timestamp, msg_key binary, msg_value binary, topic string"
+    rows = [(0, i, at(arrival), None, value, "t") for i, ((arrival, *_), value) in enumerate(zip(logs, values))]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/log_messages.parquet")
+    rule = lambda s: {"id": 1, "groupby": ["s"], "results": [], "periods": [60, 120], "filters": [{"name": "s", "operation": "=", "value": s}]}
+    polls = [(i, at(second), 200, json.dumps({"code": 0, "data": [rule(s)]})) for i, (second, s) in enumerate([(0, "a"), (200, "b"), (400, "c")])]
+    spark.createDataFrame(polls, "poll_id bigint, fetched_at timestamp, http_status int, body string").write.parquet(
+        f"{scratch}/rule_snapshots.parquet"
+    )
+    as_rows = lambda df: sorted((tuple(r.dim_values), r.period, r.start_ms, r.rt, r["count"], r.success_count) for r in df.collect())
+    want = as_rows(streaming_jobs.log_metrics_stream(spark, scratch))
+    assert want
+    for change in (at(200), None):
+        assert as_rows(streaming_jobs.log_metrics_stream_rule_change(spark, scratch, change)) == want
+
+
 def test_metric_topic_holds_each_metric_once_and_whole(spark, data_dir, scratch):
     src, base = f"{data_dir}/sf0.001", f"{scratch}/base"
     spark.read.parquet(f"{src}/rule_snapshots.parquet").write.parquet(f"{base}/rule_snapshots.parquet")
