@@ -8,6 +8,9 @@ whose task ended well comes back, so a repeated task leaves no double records.
 The reader checks every record (member, version line, length, digest). Where a
 check fails, it looks for the next gzip member or version line that starts a
 valid record, goes on from there, and reports the bytes in between as a gap.
+Members that hold several records, such as an archive packed as one stream, are
+searched in the same way once unpacked. Of a damaged member, the records before
+the damage are kept if their digest proves them whole.
 
 Defined results for odd input: a null payload is written as the empty one, a
 null URL as an empty target; equal payloads refer to the smallest id, and a page
@@ -37,10 +40,12 @@ GZIP_START = b"\x1f\x8b\x08"
 # Compressed size at which a task starts its next file.
 FILE_BYTES = 32 << 20
 READ_BYTES = 1 << 20
+# Bytes unpacked at once; what a damaged member holds is lost from the step with the damage on.
+UNPACK_BYTES = 1 << 14
 
 RECORD_TYPE = (
     "path string, position long, size long, problem string, record_type string, record_id string, uri string, "
-    "refers_to string, payload_digest string, payload_bytes long, payload binary"
+    "refers_to string, payload_digest string, payload_bytes long, inner_position long, payload binary"
 )
 
 
@@ -125,17 +130,21 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
     return materialize(spark, rows.mapInPandas(write, "path string, records long, size long"), "archive-list")
 
 
-def _member(file, position: int) -> tuple[bytes, int]:
-    """Content of the gzip member at a position, and where it ends."""
+def _member(file, position: int) -> tuple[bytes, int, str | None]:
+    """Content of the gzip member at a position, where it ends, and its damage if any."""
     file.seek(position)
-    unpacker, parts, read = zlib.decompressobj(31), [], 0
-    while not unpacker.eof:
-        data = file.read(READ_BYTES)
-        if not data:
-            raise ValueError("the file ends within a member")
-        read += len(data)
-        parts.append(unpacker.decompress(data))
-    return b"".join(parts), position + read - len(unpacker.unused_data)
+    unpacker, parts, end = zlib.decompressobj(31), [], position
+    while data := file.read(READ_BYTES):
+        for start in range(0, len(data), UNPACK_BYTES):
+            step = data[start : start + UNPACK_BYTES]
+            end += len(step)
+            try:
+                parts.append(unpacker.decompress(step))
+            except zlib.error as error:
+                return b"".join(parts), end, str(error)
+            if unpacker.eof:
+                return b"".join(parts), end - len(unpacker.unused_data), None
+    return b"".join(parts), end, "the file ends within a member"
 
 
 def _record(file, position: int) -> tuple[dict[str, str], bytes, int]:
@@ -162,6 +171,15 @@ def _record(file, position: int) -> tuple[dict[str, str], bytes, int]:
     return headers, block, position + len(head) + 4 + length + 4
 
 
+def _whole_record(content: bytes) -> tuple[dict[str, str], bytes] | None:
+    """Headers and block of the record that fills the content; None if there is no such record."""
+    try:
+        headers, block, end = _record(io.BytesIO(content), 0)
+    except ValueError:
+        return None
+    return (headers, block) if end == len(content) else None
+
+
 def _next_start(file, position: int) -> int | None:
     """Next position from ``position`` on where a member or a version line may start."""
     file.seek(position)
@@ -175,8 +193,23 @@ def _next_start(file, position: int) -> int | None:
     return None
 
 
-def salvage(file) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
-    """(position, size, problem, headers, block) of all records and gaps, in order."""
+Found = tuple[int, int, str | None, dict[str, str], bytes, int | None]
+
+
+def _inside(content: bytes, position: int, damaged: bool) -> Iterator[Found]:
+    """What an unpacked member holds; of a damaged one, only records proved by their digest."""
+    for inner, size, problem, headers, block, _ in salvage(io.BytesIO(content)):
+        if not damaged or not problem and headers.get("warc-block-digest", "").startswith("sha1:"):
+            yield position, size, problem, headers, block, inner
+
+
+def salvage(file) -> Iterator[Found]:
+    """(position, size, problem, headers, block, inner position) of all records and gaps, in order.
+
+    The inner position is None but for records and gaps within a member that holds
+    more than one record or is damaged. They have the position of the member, and
+    their inner position and size count its unpacked bytes.
+    """
     position = good_until = 0
     problem = None
     while True:
@@ -186,33 +219,42 @@ def salvage(file) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]
             break
         try:
             if start == GZIP_START:
-                content, end = _member(file, position)
-                headers, block, length = _record(io.BytesIO(content), 0)
-                if length != len(content):
-                    raise ValueError("more than one record in a member")
+                content, end, damage = _member(file, position)
+                whole = None if damage else _whole_record(content)
+                if whole is None:
+                    if any(not found[2] for found in _inside(content, position, bool(damage))):
+                        if good_until < position:
+                            yield good_until, position - good_until, problem or "no record", {}, b"", None
+                        yield from _inside(content, position, bool(damage))
+                        good_until, problem = position, None
+                        if not damage:
+                            position = good_until = end
+                            continue
+                    raise ValueError(damage or "no record in a member")
+                headers, block = whole
             else:
                 headers, block, end = _record(file, position)
-        except (ValueError, zlib.error) as error:
+        except ValueError as error:
             problem = problem or str(error)
             position = _next_start(file, position + 1)
             if position is None:
                 break
             continue
         if good_until < position:
-            yield good_until, position - good_until, problem or "no record", {}, b""
-        yield position, end - position, None, headers, block
+            yield good_until, position - good_until, problem or "no record", {}, b"", None
+        yield position, end - position, None, headers, block, None
         position = good_until = end
         problem = None
     file.seek(0, 2)
     if good_until < file.tell():
-        yield good_until, file.tell() - good_until, problem or "no record", {}, b""
+        yield good_until, file.tell() - good_until, problem or "no record", {}, b"", None
 
 
 def _described(path: str, found) -> tuple:
     """A row of :data:`RECORD_TYPE` for a record or gap."""
-    position, size, problem, headers, block = found
+    position, size, problem, headers, block, inner = found
     if problem:
-        return path, position, size, problem, None, None, None, None, None, None, None
+        return path, position, size, problem, None, None, None, None, None, None, inner, None
     head, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
     kind, length = headers.get("warc-type"), len(payload)
     if kind == "revisit":
@@ -221,7 +263,7 @@ def _described(path: str, found) -> tuple:
         length, payload = int(told[1]) if told else None, None
     expected = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
     ids = headers.get("warc-record-id"), headers.get("warc-target-uri"), headers.get("warc-refers-to")
-    return path, position, size, None, kind, *ids, digest(payload) if payload is not None else expected, length, payload
+    return path, position, size, None, kind, *ids, digest(payload) if payload is not None else expected, length, inner, payload
 
 
 def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
@@ -255,7 +297,7 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
 
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=names, dtype=object)
-    return frame.astype({"position": "Int64", "size": "Int64", "payload_bytes": "Int64"})
+    return frame.astype({"position": "Int64", "size": "Int64", "payload_bytes": "Int64", "inner_position": "Int64"})
 
 
 def archive_folder(spark) -> str:

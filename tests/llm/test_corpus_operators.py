@@ -218,3 +218,29 @@ def test_reader_goes_on_after_damage(plain):
     assert sum(f[1] for f in found) == len(data) and [f[0] for f in found] == sorted(f[0] for f in found)
     assert [f[1] for f in found if f[2]] == [len(broken), 5, len(members[4]) - 30]
     assert list(warc.salvage(io.BytesIO(b""))) == []
+
+
+def test_warc_reader_searches_members_with_several_records():
+    # Made-up pages; random letters, so that packed records stay long.
+    rng = random.Random(5)
+    pages = ["".join(rng.choices("abcdefghijklmnop", k=30_000)).encode() for _ in range(6)]
+    plain = [gzip.decompress(warc.encode_record(i, "http://a.org/", page, None, "2024-01-01T00:00:00Z")) for i, page in enumerate(pages)]
+    ids = lambda found: [f[3]["warc-record-id"] for f in found if not f[2]]
+    names = [f"<urn:page:{i}>" for i in range(6)]
+
+    stream = gzip.compress(b"".join(plain))
+    found = list(warc.salvage(io.BytesIO(stream)))
+    assert ids(found) == names and not any(f[2] for f in found)
+    assert [f[5] for f in found] == [sum(map(len, plain[:i])) for i in range(6)]
+
+    # One record is damaged inside an intact member: only that one is lost, as a gap.
+    broken = plain[2].replace(pages[2][:50], b"#" * 50)
+    found = list(warc.salvage(io.BytesIO(gzip.compress(b"".join([*plain[:2], broken, *plain[3:]])))))
+    assert ids(found) == names[:2] + names[3:] and [f[1] for f in found if f[2]] == [len(plain[2])]
+
+    # The member itself is cut off: what came before is kept, its bytes are reported, later members are read.
+    last = warc.encode_record(9, "http://a.org/", b"x", None, "2024-01-01T00:00:00Z")
+    cut = stream[: len(stream) * 2 // 3]
+    found = list(warc.salvage(io.BytesIO(b"noise" + cut + last)))
+    assert ids(found)[:3] == names[:3] and ids(found)[-1] == "<urn:page:9>"
+    assert [f[:2] for f in found if f[2]] == [(0, 5), (5, len(cut))]
