@@ -7,9 +7,9 @@
   single white-space character (space, tab, newline, vertical tab, form
   feed, carriage return), keeping case and empty tokens. "" gives one empty
   token; an all-white-space line gives none.
-* ``timed_line_pieces``: lower-case and split at runs of non-word
-  characters, dropping trailing empty pieces only; a leading empty piece
-  stays.
+* ``timed_line_pieces``: lower-case, split at runs of non-word characters
+  and take the first three pieces. Only the first can be empty, in a line that
+  starts with such a run.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NON_WORD_RUN = "[^a-z0-9_]+"
+# One pass over the start of the line; nothing is tried twice.
+FIRST_PIECES = "^([a-z0-9_]*+)(?:[^a-z0-9_]++([a-z0-9_]++))?+(?:[^a-z0-9_]++([a-z0-9_]++))?+"
 WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 
@@ -34,12 +36,12 @@ def whitespace_tokens(line: Column) -> Column:
     )
 
 
-def timed_line_pieces(line: Column) -> Column:
-    lowered = F.lower(line)
-    trimmed = F.regexp_replace(lowered, f"{NON_WORD_RUN}\\z", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, NON_WORD_RUN, -1))
+def timed_line_pieces(line: Column) -> tuple[Column, Column, Column]:
+    """The first three pieces; missing ones are empty."""
+    return tuple(F.regexp_extract(F.lower(line), FIRST_PIECES, i) for i in (1, 2, 3))
 
 
 def epoch_millis_text(piece: Column) -> Column:
     """The piece as a 64-bit count of epoch milliseconds, null if it is not one."""
-    return F.when(piece.rlike("^[0-9]+$"), piece.try_cast("bigint"))
+    # A piece has no sign, point or space, so only plain digits can be cast.
+    return piece.try_cast("bigint")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollwise.functions import text as X
 from rollwise.operators import ordered
-from rollwise.session import new_work_dir, use_utc
+from rollwise.session import materialize, new_work_dir, use_utc
 from rollwise.sources.tables import read_table
 
 DISORDER_SECONDS = 60
@@ -32,15 +32,15 @@ MAX_MS = (2**63 - 1) // 1000
 
 def parse_lines(raw: DataFrame) -> DataFrame:
     """Add ``uid, ts_ms, ts, data`` and ``reason`` (null when the line parses)."""
-    pieces = X.timed_line_pieces(F.col("line"))
-    ms = X.epoch_millis_text(F.get(pieces, 1))
-    in_range = ms.between(-MAX_MS, MAX_MS)
-    reason = F.when(F.size(pieces) < 3, F.lit(REASON_PIECES)).when(~F.coalesce(in_range, F.lit(False)), F.lit(REASON_TIME))
+    uid, time, data = X.timed_line_pieces(F.col("line"))
+    ms = X.epoch_millis_text(time)
+    in_range = ms <= MAX_MS
+    reason = F.when(data == "", F.lit(REASON_PIECES)).when(~F.coalesce(in_range, F.lit(False)), F.lit(REASON_TIME))
     return raw.select(
         "*",
-        F.get(pieces, 0).alias("uid"),
+        uid.alias("uid"),
         ms.alias("ts_ms"),
-        F.get(pieces, 2).alias("data"),
+        data.alias("data"),
         reason.alias("reason"),
     ).withColumn("ts", F.when(F.col("reason").isNull(), F.timestamp_millis("ts_ms")))
 
@@ -84,15 +84,20 @@ def with_lateness(lines: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Dat
     )
 
 
+def line_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time of each parsed line, stored once: tracing the watermark reads it several times."""
+    return materialize(spark, accepted(parsed_lines(spark, base_dir)).select("line_id", "ts_ms"), "line_times")
+
+
 def line_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each parsed line in arrival order with the watermark in force before it."""
-    traced = with_watermark(accepted(parsed_lines(spark, base_dir)))
-    return traced.select("line_id", "ts", F.timestamp_millis("watermark_ms").alias("watermark"))
+    traced = with_watermark(line_times(spark, base_dir))
+    return traced.select("line_id", F.timestamp_millis("ts_ms").alias("ts"), F.timestamp_millis("watermark_ms").alias("watermark"))
 
 
 def late_data_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each parsed line with its 10-second window and whether it arrived too late."""
-    flagged = with_lateness(with_watermark(accepted(parsed_lines(spark, base_dir))))
+    flagged = with_lateness(with_watermark(line_times(spark, base_dir)))
     return flagged.select("line_id", F.timestamp_millis("window_start_ms").alias("window_start"), "is_late")
 
 
