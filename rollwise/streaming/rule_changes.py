@@ -32,7 +32,7 @@ from rollwise.plans import log_metrics, rule_versions
 from rollwise.sources import messages as M
 from rollwise.sources.tables import spread_small_input
 from rollwise.streaming import metric_table
-from rollwise.streaming.runner import batch_path, read_batches_before, run_available, write_batch
+from rollwise.streaming.runner import batch_path, read_batches_before, run_available, store_batch, write_batch
 
 ORDER = ["broker_ts", "kafka_partition", "kafka_offset"]
 POSITION = ORDER[1:]
@@ -54,23 +54,27 @@ def matched_pairs(spark: SparkSession, logs: DataFrame, polls: DataFrame, final:
     return pairs(logs.where(known)), logs.where(~known)
 
 
-def lateness(counted: DataFrame, open_logs: DataFrame, lateness_seconds: int) -> DataFrame:
-    """Matched and open logs with ``late``: true, false, or null while it is not certain."""
-    matched = counted.select(*HELD_COLUMNS).dropDuplicates(POSITION).withColumn("_sure", F.col("date_time"))
-    logs = matched.unionByName(open_logs.select(*HELD_COLUMNS, F.lit(None).cast("timestamp").alias("_sure")))
-    traced = ordered.prefix_max_before(logs, ORDER, "_sure", "_sure_seen")
-    traced = ordered.prefix_max_before(traced, ORDER, "date_time", "_maybe_seen")
+def arrivals(counted: DataFrame, open_logs: DataFrame) -> DataFrame:
+    """Matched and open logs without their content; ``sure`` is the time of a matched one."""
+    columns = [*ORDER, "date_time", "seen_before"]
+    matched = counted.select(*columns).dropDuplicates(POSITION).withColumn("sure", F.col("date_time"))
+    return matched.unionByName(open_logs.select(*columns, F.lit(None).cast("timestamp").alias("sure")))
+
+
+def lateness(logs: DataFrame, lateness_seconds: int) -> DataFrame:
+    """The :func:`arrivals` with ``late``: true, false, or null while it is not certain."""
+    traced = ordered.prefix_maxima_before(logs, ORDER, {"_sure_seen": "sure", "_maybe_seen": "date_time"})
     minute_end = F.timestamp_millis(R.minute_start_ms(F.col("date_time")) + F.lit(60000))
 
     def behind(seen: str):
         watermark = F.greatest(seen, "seen_before") - F.make_interval(secs=F.lit(lateness_seconds))
         return F.coalesce(minute_end <= watermark, F.lit(False))
 
-    late = F.when(F.col("_sure").isNull(), F.lit(None)).when(behind("_sure_seen"), True).when(~behind("_maybe_seen"), False)
+    late = F.when(F.col("sure").isNull(), F.lit(None)).when(behind("_sure_seen"), True).when(~behind("_maybe_seen"), False)
     return traced.select(
-        *(c for c in HELD_COLUMNS if c not in ("seen_before", "reported")),
+        *POSITION,
         F.greatest("_sure_seen", "seen_before").alias("seen_before"),
-        F.col("_sure").isNotNull().alias("reported"),
+        F.col("sure").isNotNull().alias("reported"),
         late.alias("late"),
     )
 
@@ -97,35 +101,35 @@ def run_metrics(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = M.parse_messages(spread_small_input(spark, batch)).persist()
-        try:
-            write_batch(M.rejected_messages(parsed), f"{out}/quarantine", batch_id)
-            earlier = read_batches_before(spark, f"{out}/seen", batch_id)
-            seen = earlier and earlier.agg(F.max("seen")).first()[0]
-            logs = parsed.where(F.col("reason").isNull()).select(
-                *HELD_COLUMNS[:-2], F.lit(seen).cast("timestamp").alias("seen_before"), F.lit(False).alias("reported")
-            )
-            if batch_id:
-                logs = logs.unionByName(spark.read.parquet(batch_path(f"{out}/held", batch_id - 1)))
-            settle(logs, seen, batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = M.parse_messages(spread_small_input(spark, batch))
+        parsed = store_batch(M.to_store(parsed), f"{out}/parsed", batch_id)
+        write_batch(M.rejected_messages(parsed), f"{out}/quarantine", batch_id)
+        earlier = read_batches_before(spark, f"{out}/seen", batch_id)
+        seen = earlier and earlier.agg(F.max("seen")).first()[0]
+        logs = parsed.where(F.col("reason").isNull()).select(
+            *HELD_COLUMNS[:-2], F.lit(seen).cast("timestamp").alias("seen_before"), F.lit(False).alias("reported")
+        )
+        if batch_id:
+            logs = logs.unionByName(spark.read.parquet(batch_path(f"{out}/held", batch_id - 1)))
+        settle(logs, seen, batch_id)
 
     def settle(logs: DataFrame, seen, batch_id: int) -> None:
         pairs, open_logs = matched_pairs(spark, logs, polls())
-        pairs = pairs.persist()
-        try:
-            set_aside = pairs.where(F.col("reason").isNotNull() & ~F.col("reported"))
-            write_batch(set_aside.select(*POSITION, "rule_id", "reason"), f"{out}/rejects", batch_id)
-            counted = fanout.counted_pairs(pairs)
-            judged = lateness(counted, open_logs, lateness_seconds)
-            latest = counted.agg(F.greatest(F.max("date_time"), F.lit(seen).cast("timestamp")).alias("seen"))
-            write_batch(latest, f"{out}/seen", batch_id)
-            write_batch(judged.where(F.col("late").isNull()).select(*HELD_COLUMNS), f"{out}/held", batch_id)
-            # Last, as readers take the held logs of the last batch that has metrics.
-            metric_table.add(spark, f"{out}/metrics", batch_id, _metrics(counted, judged))
-        finally:
-            pairs.unpersist()
+        # Pairs are many, so they are stored without the log they come from.
+        pairs = fanout.measured_pairs(pairs).drop("content", "groupby", "filters", "version_from")
+        pairs = store_batch(pairs, f"{out}/pairs", batch_id)
+        set_aside = pairs.where(F.col("reason").isNotNull() & ~F.col("reported"))
+        write_batch(set_aside.select(*POSITION, "rule_id", "reason"), f"{out}/rejects", batch_id)
+        counted = pairs.where(F.col("reason").isNull())
+        judged = lateness(store_batch(arrivals(counted, open_logs), f"{out}/arrivals", batch_id), lateness_seconds)
+        judged = store_batch(judged, f"{out}/judged", batch_id)
+        latest = counted.agg(F.greatest(F.max("date_time"), F.lit(seen).cast("timestamp")).alias("seen"))
+        write_batch(latest, f"{out}/seen", batch_id)
+        uncertain = judged.where(F.col("late").isNull()).drop("late").dropDuplicates(POSITION)
+        held = logs.drop("seen_before", "reported").join(uncertain, POSITION)
+        write_batch(held.select(*HELD_COLUMNS), f"{out}/held", batch_id)
+        # Last, as readers take the held logs of the last batch that has metrics.
+        metric_table.add(spark, f"{out}/metrics", batch_id, _metrics(counted, judged))
 
     run_available(messages.writeStream.foreachBatch(handle), checkpoint)
 
@@ -139,4 +143,4 @@ def current_metrics(spark: SparkSession, polls: DataFrame, out: str, lateness_se
     held = spark.read.parquet(batch_path(f"{out}/held", batches - 1))
     pairs, open_logs = matched_pairs(spark, held, polls, final=True)
     counted = fanout.counted_pairs(pairs)
-    return rollup.merge_buckets(stored, _metrics(counted, lateness(counted, open_logs, lateness_seconds)))
+    return rollup.merge_buckets(stored, _metrics(counted, lateness(arrivals(counted, open_logs), lateness_seconds)))
