@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollwise.sources import messages as M
 from rollwise.sources.tables import read_path_stream, spread_small_input
-from rollwise.streaming.runner import run_available, write_batch
+from rollwise.streaming.runner import run_available, store_batch, write_batch
 
 
 def kafka_records(stream: DataFrame) -> DataFrame:
@@ -72,12 +72,10 @@ def ingest_typed_logs(
     typed_root, quarantine_root = f"{out}/typed", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = M.parse_messages(spread_small_input(spark, batch)).persist()
-        try:
-            write_batch(M.rejected_messages(parsed), quarantine_root, batch_id)
-            write_batch(M.usable_logs(parsed), typed_root, batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = M.parse_messages(spread_small_input(spark, batch))
+        parsed = store_batch(M.to_store(parsed), f"{out}/parsed", batch_id)
+        write_batch(M.rejected_messages(parsed), quarantine_root, batch_id)
+        write_batch(M.usable_logs(parsed), typed_root, batch_id)
 
     stream = read_path_stream(spark, source, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
