@@ -18,13 +18,10 @@ def raw_messages(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame
 
 def write_parsed(parsed: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the typed log table and the quarantine table from one parse."""
-    parsed = parsed.persist()
-    try:
-        typed_path, quarantine_path = f"{out_dir}/typed", f"{out_dir}/quarantine"
-        M.rejected_messages(parsed).write.mode("overwrite").parquet(quarantine_path)
-        M.usable_logs(parsed).write.mode("overwrite").parquet(typed_path)
-    finally:
-        parsed.unpersist()
+    parsed = materialize(parsed.sparkSession, M.to_store(parsed), "parsed_messages")
+    typed_path, quarantine_path = f"{out_dir}/typed", f"{out_dir}/quarantine"
+    M.rejected_messages(parsed).write.mode("overwrite").parquet(quarantine_path)
+    M.usable_logs(parsed).write.mode("overwrite").parquet(typed_path)
     return typed_path, quarantine_path
 
 
