@@ -35,6 +35,17 @@ from rollwise.sources.tables import read_path_stream
 from rollwise.streaming.runner import run_available
 
 
+# Rows turned into text at once. The allocator does not give the memory of long texts
+# back, so with whole batches a task's memory would grow with the rows it has written.
+ROWS_PER_WRITE = 500
+
+
+def _write_json_lines(file, rows: pd.DataFrame) -> None:
+    for start in range(0, len(rows), ROWS_PER_WRITE):
+        part = rows.iloc[start : start + ROWS_PER_WRITE]
+        file.write(part.to_json(orient="records", lines=True, force_ascii=False).rstrip("\n") + "\n")
+
+
 class FolderMessageWriter:
     """Appends message batches as JSON lines to a new file in ``folder`` (one per task attempt)."""
 
@@ -46,9 +57,7 @@ class FolderMessageWriter:
         self._fh = open(self._tmp, "w", encoding="utf-8")
 
     def send(self, messages: pd.DataFrame) -> None:
-        if len(messages):
-            self._fh.write(messages.to_json(orient="records", lines=True, force_ascii=False))
-            self._fh.write("\n")
+        _write_json_lines(self._fh, messages)
 
     def flush(self) -> None:
         self._fh.flush()
@@ -70,8 +79,7 @@ class FolderChunkWriter:
         path = os.path.join(self._folder, f"{chunk_id}.jsonl")
         tmp = f"{path}.{uuid.uuid4().hex[:8]}.pending"
         with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(rows.assign(chunk_id=chunk_id).to_json(orient="records", lines=True, force_ascii=False))
-            fh.write("\n")
+            _write_json_lines(fh, rows.assign(chunk_id=chunk_id))
         os.replace(tmp, path)
 
 

@@ -8,6 +8,7 @@ import random
 import time
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -286,6 +287,25 @@ def test_messages_delivered_at_least_once_with_retries(spark, scratch):
     assert sorted(tuple(r) for r in got.distinct().collect()) == sorted(rows)
 
 
+def test_messages_are_turned_into_text_in_small_parts(scratch):
+    class Lengths:
+        def __init__(self):
+            self.texts = []
+
+        def write(self, text):
+            self.texts.append(text)
+
+    rows = pd.DataFrame({"msg_key": [f"k{i}" for i in range(10_000)], "value": ["é" * 50] * 10_000, "topic": "t"})
+    writer = sinks.FolderMessageWriter(scratch, 0, 0)
+    writer.close()
+    writer._fh = Lengths()
+    writer.send(rows)
+    writer.send(rows.head(0))
+    texts = writer._fh.texts
+    assert max(map(len, texts)) < sum(map(len, texts)) / 10
+    assert [json.loads(line) for line in "".join(texts).splitlines()] == rows.to_dict("records")
+
+
 def test_windowed_word_count_stream_replays_arrival_time(spark, data_dir, scratch):
     from rollwise.plans import text_jobs
 
