@@ -111,6 +111,24 @@ def test_sliding_sums_equal_summing_every_window(spark):
         assert len(got) == len(want)
 
 
+@pytest.mark.parametrize("step", ["rollup"])
+def test_larger_tables_are_summed_in_more_tasks(spark, step):
+    def tasks(groups: int) -> int:
+        buckets = spark.range(groups * 10).select(
+            F.lit(1).alias("rule_id"),
+            F.array(F.sha1((F.col("id") % groups).cast("string"))).alias("dim_values"),
+            (F.floor(F.col("id") / groups) * 60000).cast("bigint").alias("minute_ms"),
+            F.array(F.lit(60).cast("bigint")).alias("periods"),
+            F.rand(1).alias("rt"),
+            F.lit(1).cast("bigint").alias("count"),
+            F.lit(1).cast("bigint").alias("success_count"),
+        )
+        summed = rollup.period_rollup(buckets) if step == "rollup" else rollup.merge_buckets(buckets)
+        return summed.rdd.getNumPartitions()
+
+    assert tasks(100) <= 4 < tasks(40_000)
+
+
 def test_repeated_periods_count_once(spark):
     once = metrics(spark, X1_LOGS, [(1, ["api"], [], [60])])
     twice = metrics(spark, X1_LOGS, [(1, ["api"], [], [60, 60])])
