@@ -111,7 +111,7 @@ def test_sliding_sums_equal_summing_every_window(spark):
         assert len(got) == len(want)
 
 
-@pytest.mark.parametrize("step", ["rollup"])
+@pytest.mark.parametrize("step", ["rollup", "merge"])
 def test_larger_tables_are_summed_in_more_tasks(spark, step):
     def tasks(groups: int) -> int:
         buckets = spark.range(groups * 10).select(
