@@ -17,7 +17,7 @@ from rollwise.plans import metric_upsert, sequences, streaming_jobs, timed_lines
 from rollwise.plans.text_jobs import count_words
 from rollwise.sources import messages as M
 from rollwise.streaming import ingest, sinks, stateful, switched, watermarked
-from rollwise.streaming.runner import read_batches
+from rollwise.streaming.runner import read_batches, write_batch
 
 
 def split_table(src: str, dest: str, order: str, parts: int) -> list[str]:
@@ -200,6 +200,20 @@ def test_metric_topic_holds_each_metric_once_and_whole(spark, data_dir, scratch)
     assert sums(got) == sums(streaming_jobs.log_metrics_stream(spark, src))
 
 
+def test_message_sent_in_two_batches_is_read_back_once(spark, scratch):
+    # A metric message made up for the test.
+    value = {
+        "metaData": {"datasource": "7", "timestamp": 60000, "period": "60"},
+        "dimensions": {"b": "2", "a": "1"},
+        "values": {"rt": 1.5, "count": 2.0, "success_count": 1.0},
+    }
+    sent = spark.createDataFrame([("k60", json.dumps(value), "log-metrics")], streaming_jobs.MESSAGE_SCHEMA)
+    for batch in (0, 1):
+        write_batch(sent, f"{scratch}/topic", batch)
+    rows = [tuple(r) for r in streaming_jobs.sent_metrics(spark, scratch).collect()]
+    assert rows == [("k60", 7, ["a", "b"], ["1", "2"], 60, 60000, 1.5, 2, 1, "log-metrics")]
+
+
 def records_and_polls(seed: int = 4):
     """Business records over three hours and polls that switch every few minutes, made up for the test."""
     rng = random.Random(seed)
