@@ -1,9 +1,8 @@
 """Aligning the tokens that two tokenizers make of the same text.
 
 Both token lists cover the same bytes, so a token is placed by where it ends.
-Each list becomes a dictionary from end to index; the ends that both have are
-the borders that cut the two lists into groups, and within a group every two
-tokens that share a byte are linked.
+The ends that both lists have are the borders that cut them into groups, and
+within a group every two tokens that share a byte are linked.
 
 The first tokenizer is byte-level, the second a SentencePiece model. The links
 tell which ids stand for the same text across a corpus:
@@ -18,7 +17,6 @@ has the name of a result is replaced.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,46 +31,22 @@ from rollwise.session import materialize, ship_package
 SPACE = "▁"
 # At most so many pairs of ids are broadcast with their counts.
 BROADCAST_PAIRS = 500_000
-# Texts of common groups kept at hand by each worker.
-REMEMBERED_LABELS = 200_000
 
 RESULT = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
-def borders(ends_a: list[int], ends_b: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Where both lists have a token end: the numbers of tokens up to there in each.
+def links(lengths_a: np.ndarray, lengths_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All two tokens that share a byte, in the order of the text.
 
-    Both begin with 0, the border before the first group.
+    Returns the index of each link's token on both sides, and whether that token
+    ends where the link does. Between two neighbouring ends, of whichever side,
+    lies one token of each, so every end makes one link.
     """
-    index_a = dict(zip(ends_a, range(1, len(ends_a) + 1)))
-    index_b = dict(zip(ends_b, range(1, len(ends_b) + 1)))
-    index_a[0] = index_b[0] = 0
-    common = sorted(index_a.keys() & index_b.keys())
-    return tuple(np.fromiter(map(i.__getitem__, common), np.int64, len(common)) for i in (index_a, index_b))
-
-
-def overlaps(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int]]:
-    """Indices of all two tokens of a group that share a byte.
-
-    Within a group no two tokens end together, so one side moves on at a time.
-    """
-    i = j = 0
-    while i < len(ends_a) and j < len(ends_b):
-        yield i, j
-        if ends_a[i] < ends_b[j]:
-            i += 1
-        else:
-            j += 1
-
-
-class _Labels(dict):
-    """Texts of groups with one token on each side, by their pair of ids."""
-
-    def __missing__(self, pair: int) -> str:
-        label = f"{pair >> 32}|{pair & 0xFFFFFFFF}"
-        if len(self) < REMEMBERED_LABELS:
-            self[pair] = label
-        return label
+    ends_a, ends_b = np.cumsum(lengths_a), np.cumsum(lengths_b)
+    is_end = np.zeros((2, ends_a[-1] + 1), bool)
+    is_end[0, ends_a] = is_end[1, ends_b] = True
+    here_a, here_b = is_end[:, is_end.any(axis=0)]
+    return np.cumsum(here_a) - here_a, np.cumsum(here_b) - here_b, here_a, here_b
 
 
 class Aligner:
@@ -86,35 +60,46 @@ class Aligner:
         self._lengths_a = np.zeros(self._byte_level.n_vocab, np.int64)
         for token in self._byte_level.token_byte_values():
             self._lengths_a[self._byte_level.encode_single_token(token)] = len(token)
-        self._bytes_b = [
+        bytes_b = [
             bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace(SPACE, " ").encode()
             for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))
         ]
-        self._lengths_b = np.array(list(map(len, self._bytes_b)))
-        self._labels = _Labels()
+        self._lengths_b = np.array(list(map(len, bytes_b)))
+        self._starts_b = np.cumsum(self._lengths_b) - self._lengths_b
+        self._bytes_b = np.frombuffer(b"".join(bytes_b), np.uint8)
+        # What each id adds to the text of groups: first as one of several, then as the last of its side.
+        sides = ((len(self._lengths_a), "|"), (len(self._lengths_b), ";"))
+        self._labels = np.array([f"{i}{sign}".encode() for size, last in sides for i in range(size) for sign in (",", last)])
 
     def align(self, text: str | None) -> tuple:
         """The fields of :data:`RESULT` for one text."""
-        b = self._pieces.encode(text) if text else []
+        ids_b = self._pieces.encode(text or "", return_type="numpy").astype(np.int64)
         # The byte-level tokenizer keeps all bytes.
-        if not b or b"".join([self._bytes_b[i] for i in b]) != b" " + text.encode():
+        if not text or self._piece_bytes(ids_b) != b" " + text.encode():
             return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int32)
-        ids_a, ids_b = self._byte_level.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(b)
-        ends_a, ends_b = np.cumsum(self._lengths_a[ids_a]).tolist(), np.cumsum(self._lengths_b[ids_b]).tolist()
-        cuts_a, cuts_b = borders(ends_a, ends_b)
-        # The first tokens of each group; in most groups they are all there is.
-        linked = (ids_a[cuts_a[:-1]] << 32 | ids_b[cuts_b[:-1]]).tolist()
-        groups = [self._labels[pair] for pair in linked]
-        longer = np.flatnonzero((np.diff(cuts_a) > 1) | (np.diff(cuts_b) > 1))
-        slices = (x.tolist() for x in (longer, cuts_a[longer], cuts_a[longer + 1], cuts_b[longer], cuts_b[longer + 1]))
-        for group, i, k, j, m in zip(*slices):
-            a_here, b_here = ids_a[i:k].tolist(), b[j:m]
-            groups[group] = ",".join(map(str, a_here)) + "|" + ",".join(map(str, b_here))
-            pairs = [a_here[x] << 32 | b_here[y] for x, y in overlaps(ends_a[i:k], ends_b[j:m])]
-            linked += pairs[1:]
-        times = Counter(linked)
-        pairs, counts = np.fromiter(times.keys(), np.int64), np.fromiter(times.values(), np.int32)
-        return len(ids_a), len(b), len(groups), len(linked), ";".join(groups), pairs, counts
+        ids_a = self._byte_level.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
+        token_a, token_b, ends_a, ends_b = links(self._lengths_a[ids_a], self._lengths_b[ids_b])
+        pairs, times = np.unique(ids_a[token_a] << 32 | ids_b[token_b], return_counts=True)
+        closed = ends_a & ends_b
+        groups = self._group_text(ids_a, ids_b, closed, ends_a, ends_b)
+        return len(ids_a), len(ids_b), np.count_nonzero(closed), len(closed), groups, pairs, times.astype(np.int32)
+
+    def _piece_bytes(self, ids: np.ndarray) -> bytes:
+        """The bytes that the pieces stand for, one after another."""
+        lengths = self._lengths_b[ids]
+        shifts = self._starts_b[ids] - (np.cumsum(lengths) - lengths)
+        at = np.repeat(shifts, lengths)
+        return self._bytes_b[at + np.arange(len(at))].tobytes()
+
+    def _group_text(self, ids_a: np.ndarray, ids_b: np.ndarray, closed: np.ndarray, *ends: np.ndarray) -> str:
+        """The ids of all groups as text; ``closed`` marks the last link of each group."""
+        group = np.cumsum(closed) - closed
+        # Group by group, first the tokens of one side, then those of the other.
+        order = np.argsort(np.concatenate([2 * group[end] + side for side, end in enumerate(ends)]), kind="stable")
+        last = np.concatenate([closed[end] for end in ends])
+        labels = self._labels[(2 * np.concatenate([ids_a, ids_b + len(self._lengths_a)]) + last)[order]].view(np.uint8)
+        # Short labels are filled up with zeros; the last sign of the text separates nothing.
+        return labels[labels != 0][:-1].tobytes().decode()
 
 
 def with_alignment(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cProfile
 import os
 import random
 from collections import Counter, defaultdict
@@ -83,6 +84,20 @@ def test_alignment_equals_comparing_all_ranges(spark, texts):
         assert dict(zip(row["pairs"], row["times"])) == Counter(i << 32 | j for i, j in pairs)
 
 
+def test_work_in_python_does_not_grow_with_the_text():
+    """The tokens of a text are compared as arrays, in as many calls for a long text as for a short one."""
+    aligner = token_alignment.Aligner(*(open(path, "rb").read() for path in (RANKS, PIECES)))
+    text = "Unhurriedly, the zyxomma wasn't antidisestablished. "
+    assert any("," in group for group in aligner.align(text)[4].split(";"))
+
+    def calls(text: str) -> int:
+        profile = cProfile.Profile()
+        profile.runcall(aligner.align, text)
+        return sum(entry.callcount for entry in profile.getstats())
+
+    assert calls(text * 100) == calls(text)
+
+
 @pytest.mark.parametrize("broadcast_pairs", [1, 40, 10**6])
 def test_link_counts_equal_a_plain_count(spark, texts, monkeypatch, broadcast_pairs):
     monkeypatch.setattr(token_alignment, "BROADCAST_PAIRS", broadcast_pairs)
