@@ -46,6 +46,15 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
+def runs(items: str, n: int) -> Column:
+    """Every run of ``n`` neighbours in an array column, as an array of structs.
+
+    A struct has the same hash as its fields, and needs no look into the array for each of them.
+    """
+    count = F.greatest(F.size(items) - (n - 1), F.lit(0))
+    return F.arrays_zip(*(F.slice(items, k, count).alias(f"item{k}") for k in range(1, n + 1)))
+
+
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``_words`` and the columns of :data:`MEASURES`.
 
@@ -57,12 +66,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     blank_free = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(blank_free, "\n"), lambda line: line.rlike(NOT_BLANK))
     df = docs.withColumns({"_words": words_of(F.col(text)), "_lines": lines})
-    words = F.col("_words")
-    windows = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)),
-    )
-    df = df.withColumn("_windows", windows)
+    df = df.withColumn("_windows", F.transform(runs("_words", 3), lambda window: F.xxhash64(window)))
     # Most texts repeat no window; only the others pay for the sort.
     pairs = F.when(
         F.size(F.array_distinct("_windows")) < F.size("_windows"),
@@ -100,23 +104,20 @@ def _bucket(buckets: int, *parts: Column) -> Column:
 
 def _buckets(items: str, n: int, buckets: int) -> Column:
     """Hash bucket of every run of ``n`` neighbours in an array column."""
-    starts = F.slice(items, 1, F.greatest(F.size(items) - (n - 1), F.lit(0)))
-    return F.transform(starts, lambda item, i: _bucket(buckets, item, *(F.get(items, i + k) for k in range(1, n))))
+    return F.transform(F.col(items) if n == 1 else runs(items, n), lambda run: _bucket(buckets, run))
 
 
-def with_ngrams(docs: DataFrame, text: str = "text", buckets: int = BUCKETS) -> DataFrame:
-    """Add a text's n-grams, those of words from a column ``_words``.
+def word_ngrams(buckets: int = BUCKETS) -> Column:
+    """Hash buckets of every word and every pair of neighbours in a column ``_words``.
 
-    ``_word_ngrams`` has the hash buckets of every word and every pair of
-    neighbours, which tell topics, languages and the order of words apart.
-    ``_char_ngrams`` has every three characters of the whole text, not hashed yet;
-    they also cover words that occur once.
+    They tell topics, languages and the order of words apart.
     """
-    ngrams = {
-        "_word_ngrams": F.concat(_buckets("_words", 1, buckets), _buckets("_words", 2, buckets)),
-        "_char_ngrams": F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(TRIGRAM), F.lit(1)),
-    }
-    return docs.withColumns(ngrams)
+    return F.concat(_buckets("_words", 1, buckets), _buckets("_words", 2, buckets))
+
+
+def char_ngrams(text: Column) -> Column:
+    """Every three characters of the whole text, not hashed yet; they also cover words that occur once."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TRIGRAM), F.lit(1))
 
 
 def fit_log_ratios(raw: DataFrame, trusted: Column, text: str = "text", buckets: int = BUCKETS) -> list[float]:
@@ -131,7 +132,7 @@ def fit_log_ratios(raw: DataFrame, trusted: Column, text: str = "text", buckets:
     so buckets with little evidence stay near 0. With no trusted text all are 0.
     """
     texts = raw.select(F.col(text).alias("text"), words_of(F.col(text)).alias("_words"), trusted.alias("trusted"))
-    texts = with_ngrams(texts, buckets=buckets)
+    texts = texts.withColumns({"_word_ngrams": word_ngrams(buckets), "_char_ngrams": char_ngrams(F.col("text"))})
     # A plain explode would first compute the whole array once more, to see whether it is empty.
     of_words = texts.select("trusted", F.lit(0).alias("kind"), F.explode_outer("_word_ngrams").alias("bucket"))
     of_chars = texts.select("trusted", F.lit(1).alias("kind"), F.explode_outer("_char_ngrams").alias("ngram"))
@@ -157,15 +158,21 @@ def judge(
     """Add the measures, ``log_ratio``, ``base_failed`` and ``kept`` to every document."""
     buckets = len(log_ratios) // 2
 
-    def mean_ratio(ngrams: str, ratios: list[float], bucket: Callable[[Column], Column]) -> Column:
+    def mean_ratio(ngrams: Column, ratios: list[float], bucket: Callable[[Column], Column]) -> Column:
         # A constant array, folded once by the optimizer; one row per bucket is known to fit.
         table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-        total = F.aggregate(ngrams, F.lit(0.0), lambda acc, ngram: acc + F.get(table, bucket(ngram)))
-        return total / F.greatest(F.size(ngrams), F.lit(1))
 
-    df = with_ngrams(with_measures(docs, text), text, buckets)
-    of_words = mean_ratio("_word_ngrams", log_ratios[:buckets], lambda bucket: bucket)
-    of_chars = mean_ratio("_char_ngrams", log_ratios[buckets:], lambda ngram: _bucket(buckets, ngram))
+        def mean(items: Column) -> Column:
+            total = F.aggregate(items, F.lit(0.0), lambda acc, ngram: acc + F.get(table, bucket(ngram)))
+            return total / F.greatest(F.size(items), F.lit(1))
+
+        # The n-grams are several times larger than the text. As the only item of an array they
+        # have a name for both uses, without being copied into a column.
+        return F.transform(F.array(ngrams), mean)[0]
+
+    df = with_measures(docs, text)
+    of_words = mean_ratio(word_ngrams(buckets), log_ratios[:buckets], lambda bucket: bucket)
+    of_chars = mean_ratio(char_ngrams(F.col(text)), log_ratios[buckets:], lambda ngram: _bucket(buckets, ngram))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
@@ -173,7 +180,7 @@ def judge(
         df.withColumn("log_ratio", (of_words + of_chars) / 2)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
-        .drop("_words", "_word_ngrams", "_char_ngrams")
+        .drop("_words")
     )
 
 
