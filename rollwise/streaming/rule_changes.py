@@ -22,8 +22,10 @@ logs that it could make late.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.functions import rules as R
@@ -41,17 +43,27 @@ POSITION = ORDER[1:]
 HELD_COLUMNS = [*ORDER, "date_time", "content", "seen_before", "reported"]
 
 
-def matched_pairs(spark: SparkSession, logs: DataFrame, polls: DataFrame, final: bool = False) -> tuple[DataFrame, DataFrame]:
+class KnownRules(NamedTuple):
+    """The versioned rules of some polls and the time of the last poll (None without polls)."""
+
+    rules: DataFrame
+    until: datetime | None
+
+
+def known_rules(spark: SparkSession, polls: DataFrame) -> KnownRules:
+    """What ``polls`` tell about the rules, worked out once for all that use it."""
+    return KnownRules(rule_versions.rules_of_polls(spark, polls), polls.agg(F.max("fetched_at")).first()[0])
+
+
+def matched_pairs(logs: DataFrame, known: KnownRules, final: bool = False) -> tuple[DataFrame, DataFrame]:
     """Pairs of logs and the rules of their time, and the logs that are still open.
 
     With ``final``, no log is open: the last rules known hold for all later time.
     """
-    pairs = lambda settled: fanout.candidate_pairs_versioned(settled, rule_versions.rules_of_polls(spark, polls))
     if final:
-        return pairs(logs), logs.limit(0)
-    known_until = polls.agg(F.max("fetched_at")).first()[0]
-    known = F.coalesce(F.col("date_time") < F.lit(known_until).cast("timestamp"), F.lit(False))
-    return pairs(logs.where(known)), logs.where(~known)
+        return fanout.candidate_pairs_versioned(logs, known.rules), logs.limit(0)
+    settled = F.coalesce(F.col("date_time") < F.lit(known.until).cast("timestamp"), F.lit(False))
+    return fanout.candidate_pairs_versioned(logs.where(settled), known.rules), logs.where(~settled)
 
 
 def arrivals(counted: DataFrame, open_logs: DataFrame) -> DataFrame:
@@ -79,23 +91,29 @@ def lateness(logs: DataFrame, lateness_seconds: int) -> DataFrame:
     )
 
 
-def _metrics(counted: DataFrame, judged: DataFrame) -> DataFrame:
-    kept = counted.join(judged.where(~F.col("late")).select(*POSITION), POSITION, "left_semi")
+def left_out(judged: DataFrame) -> DataFrame:
+    """Logs that don't count now: the late ones and those that are not certain yet."""
+    return judged.where(F.coalesce("late", F.lit(True)))
+
+
+def _metrics(counted: DataFrame, without: DataFrame) -> DataFrame:
+    # A log without a position can't be told from others, so it never counts.
+    kept = counted.dropna(subset=POSITION).join(without.select(*POSITION), POSITION, "left_anti")
     return rollup.period_rollup(rollup.minute_buckets(kept)).select(*log_metrics.METRIC_COLUMNS)
 
 
 def run_metrics(
     spark: SparkSession,
     messages: DataFrame,
-    polls: Callable[[], DataFrame],
+    known: Callable[[], KnownRules],
     out: str,
     checkpoint: str,
     lateness_seconds: int = 60,
 ) -> None:
     """Add the metrics of the messages that have arrived to the table in ``out``.
 
-    ``messages`` is a stream of raw messages in order of arrival. ``polls`` gives the
-    rule polls received so far and is called for every micro-batch. Run it again
+    ``messages`` is a stream of raw messages in order of arrival. ``known`` gives the
+    rules of the polls received so far and is called for every micro-batch. Run it again
     with the same folders to go on. Unusable messages are written to
     ``out``/quarantine and pairs with unreadable values to ``out``/rejects.
     """
@@ -114,33 +132,41 @@ def run_metrics(
         settle(logs, seen, batch_id)
 
     def settle(logs: DataFrame, seen, batch_id: int) -> None:
-        pairs, open_logs = matched_pairs(spark, logs, polls())
-        # Pairs are many, so they are stored without the log they come from.
+        pairs, open_logs = matched_pairs(logs, known())
+        # Pairs are many, so they are stored without the log they come from, and their
+        # latest time is noted on the way.
         pairs = fanout.measured_pairs(pairs).drop("content", "groupby", "filters", "version_from")
+        latest = Observation()
+        pairs = pairs.observe(latest, F.max(F.when(F.col("reason").isNull(), F.col("date_time"))).alias("time"))
         pairs = store_batch(pairs, f"{out}/pairs", batch_id)
+        times = [F.lit(time).cast("timestamp") for time in (latest.get["time"], seen)]
+        write_batch(spark.range(1).coalesce(1).select(F.greatest(*times).alias("seen")), f"{out}/seen", batch_id)
         set_aside = pairs.where(F.col("reason").isNotNull() & ~F.col("reported"))
         write_batch(set_aside.select(*POSITION, "rule_id", "reason"), f"{out}/rejects", batch_id)
         counted = pairs.where(F.col("reason").isNull())
         judged = lateness(store_batch(arrivals(counted, open_logs), f"{out}/arrivals", batch_id), lateness_seconds)
-        judged = store_batch(judged, f"{out}/judged", batch_id)
-        latest = counted.agg(F.greatest(F.max("date_time"), F.lit(seen).cast("timestamp")).alias("seen"))
-        write_batch(latest, f"{out}/seen", batch_id)
-        uncertain = judged.where(F.col("late").isNull()).drop("late").dropDuplicates(POSITION)
+        # A table of their own, so that its size is known: while it is small, it is sent to
+        # the logs and pairs, which then need no shuffle.
+        without = store_batch(left_out(judged), f"{out}/left_out", batch_id)
+        uncertain = without.where(F.col("late").isNull()).drop("late").dropDuplicates(POSITION)
         held = logs.drop("seen_before", "reported").join(uncertain, POSITION)
         write_batch(held.select(*HELD_COLUMNS), f"{out}/held", batch_id)
         # Last, as readers take the held logs of the last batch that has metrics.
-        metric_table.add(spark, f"{out}/metrics", batch_id, _metrics(counted, judged))
+        metric_table.add(spark, f"{out}/metrics", batch_id, _metrics(counted, without))
 
     run_available(messages.writeStream.foreachBatch(handle), checkpoint)
 
 
-def current_metrics(spark: SparkSession, polls: DataFrame, out: str, lateness_seconds: int = 60) -> DataFrame:
+def current_metrics(spark: SparkSession, known: KnownRules, out: str, lateness_seconds: int = 60) -> DataFrame:
     """All metrics so far; logs still held count under the rules known by now."""
     stored = metric_table.read(spark, f"{out}/metrics", log_metrics.METRIC_SCHEMA)
     batches = metric_table.next_batch(spark, f"{out}/metrics")
     if not batches:
         return stored
     held = spark.read.parquet(batch_path(f"{out}/held", batches - 1))
-    pairs, open_logs = matched_pairs(spark, held, polls, final=True)
+    if held.isEmpty():
+        return stored
+    pairs, open_logs = matched_pairs(held, known, final=True)
     counted = fanout.counted_pairs(pairs)
-    return rollup.merge_buckets(stored, _metrics(counted, lateness(arrivals(counted, open_logs), lateness_seconds)))
+    without = left_out(lateness(arrivals(counted, open_logs), lateness_seconds))
+    return rollup.merge_buckets(stored, _metrics(counted, without))
