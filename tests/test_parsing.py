@@ -111,6 +111,25 @@ def test_first_copies(spark):
     assert kept == [0, 1, 3, 4]
 
 
+def test_deduplicated_keeps_whole_first_rows(spark):
+    # Made-up messages: an empty key or value is not a missing one, and a row may come twice.
+    at = lambda second: second if second is None else dt.datetime(2024, 1, 1, 0, 0, second, tzinfo=UTC)
+    rows = [(1, 5, 3, b"k", b"v"), (0, 9, 3, b"k", b"v"), (0, 7, 4, b"k", b"v"), (0, 1, 1, b"", b"v"), (0, 2, 1, None, b"v")]
+    rows += [(0, 3, 1, None, b""), (0, 4, 1, None, None), (0, 4, 1, None, None), (0, 6, 2, b"n", b"v"), (0, None, None, b"n", b"v")]
+    rows = [(part, offset, at(second), key, value, "t") for part, offset, second, key, value in rows]
+    schema = "kafka_partition int, kafka_offset bigint, broker_ts timestamp, msg_key binary, msg_value binary, topic string"
+    source = spark.createDataFrame(rows, schema)
+    kept = M.deduplicated(source)
+    assert kept.columns == source.columns
+    assert sorted((r.kafka_partition, r.kafka_offset or 0, r.topic) for r in kept.collect()) == [(0, n, "t") for n in (0, 1, 2, 3, 4, 9)]
+
+
+def test_deduplicated_sorts_messages_without_a_digest(spark):
+    """Whole messages are sorted to find their copies, so nothing more is put beside them."""
+    plan = M.deduplicated(raw(spark, [b"a"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "sha2(" not in plan
+
+
 def poll_rows(spark, polls):
     t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
     rows = [(i, t0 + dt.timedelta(seconds=s), st, b) for i, (s, st, b) in enumerate(polls)]
